@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import ratio
 from ..sources.star import Star
-from .lines import costed_sales, dedupe_lines
+from .lines import costed_products, dedupe_lines
 
 MONEY = "decimal(38,2)"
 
@@ -34,12 +34,21 @@ NUMERIC_FEATURES = [
 
 
 def _costed_store_lines(star: Star) -> DataFrame:
-    """Costed lines of known stores and calendar rows, with category and day."""
-    lines = costed_sales(star)
-    categories = star.dim_product.select("product_id", "category")
-    return (lines.join(star.dim_store.select("store_id"), "store_id", "left_semi")
+    """Costed lines of known stores and calendar rows, with category and day.
+
+    The population is that of ``costed_sales``; the product is joined once for
+    price, cost and category together.
+    """
+    lines = dedupe_lines(star.fact_sales).select("line_id", "date_id", "store_id", "product_id",
+                                                 "receipt", "units_sold")
+    products = costed_products(star.dim_product).select("product_id", "category", "price", "cost")
+    return (lines.join(products, "product_id", "inner")
+            .join(star.dim_store.select("store_id"), "store_id", "left_semi")
             .join(star.dim_date.select("date_id", "full_date"), "date_id", "inner")
-            .join(categories, "product_id", "inner"))
+            .withColumns({
+                "revenue": F.col("units_sold") * F.col("price"),
+                "line_cost": F.col("units_sold") * F.col("cost"),
+                "profit": F.col("units_sold") * (F.col("price") - F.col("cost"))}))
 
 
 def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.01) -> DataFrame:

@@ -159,13 +159,16 @@ def forecast_predict(dates: DataFrame, params: DataFrame, keys: list[str], ds: s
         "status": F.coalesce(F.col("status"), F.lit("too_short")),
     })
     if components:
-        out = out.withColumns({"trend": F.when(ok, terms["trend"]),
-                               "weekly": F.when(ok, terms["weekly"]),
-                               "yearly": F.when(ok, terms["yearly"])})
+        out = out.withColumns({"_trend": F.when(ok, terms["trend"]),
+                               "_weekly": F.when(ok, terms["weekly"]),
+                               "_yearly": F.when(ok, terms["yearly"])})
     keep = [c for c in out.columns if c not in PARAM_COLUMNS or c == "status"]
     if not keys:
         keep = [c for c in keep if c != SERIES_KEY]
-    return out.select(*keep)
+    out = out.select(*keep)
+    if components:
+        out = out.withColumnsRenamed({"_trend": "trend", "_weekly": "weekly", "_yearly": "yearly"})
+    return out
 
 
 def forecast_series(series: DataFrame, keys: list[str], horizon: int = 90, ds: str = "ds",
