@@ -1,0 +1,75 @@
+"""Store sales features maintained load by load from per-day partial tables.
+
+Each merged load rewrites, for the days it touches, four partial tables built
+from the stored lines of those days: additive sums per (store, day) and the
+distinct (store, day, value) pairs of receipts, products and categories. The
+feature table is then refreshed from the partials, which never rescans lines:
+sums add up across days and each distinct count counts a value once over all
+of a store's days. Rewriting touched days is idempotent, so a repeated or
+replayed load changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators import lines as ln
+from ..operators.features import MONEY, SALES_FEATURE_COLUMNS, STORE_ATTRIBUTES
+from ..sources.star import Star
+from .lines import DerivedTable, LineStore, read_table
+
+
+def _costed_store_lines(star: Star, lines: DataFrame) -> DataFrame:
+    products = ln.costed_products(star.dim_product).select("product_id", "category", "price", "cost")
+    return (ln.dedupe_lines(lines).join(products, "product_id")
+            .join(star.dim_store.select("store_id"), "store_id", "left_semi")
+            .join(star.dim_date.select("date_id", "full_date"), "date_id"))
+
+
+def partial_tables(star: Star) -> list[DerivedTable]:
+    def sums(lines: DataFrame) -> DataFrame:
+        j = _costed_store_lines(star, lines)
+        return j.groupBy("store_id", "date_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("units_sold").cast("bigint").alias("units"),
+            F.count("units_sold").alias("units_n"),
+            F.sum(F.col("units_sold") * F.col("price")).cast(MONEY).alias("revenue"),
+            F.sum(F.col("units_sold") * F.col("cost")).cast(MONEY).alias("cost"),
+            F.sum(F.col("units_sold") * (F.col("price") - F.col("cost"))).cast(MONEY).alias("profit"),
+            F.first("full_date").alias("full_date"))
+
+    def pairs(column: str):
+        def build(lines: DataFrame) -> DataFrame:
+            j = _costed_store_lines(star, lines)
+            return j.where(F.col(column).isNotNull()).select("store_id", "date_id", column).distinct()
+        return build
+
+    return [DerivedTable("store_day_sums", sums),
+            DerivedTable("store_day_receipts", pairs("receipt")),
+            DerivedTable("store_day_products", pairs("product_id")),
+            DerivedTable("store_day_categories", pairs("category"))]
+
+
+def refresh_features(spark: SparkSession, star: Star, store: LineStore) -> DataFrame:
+    """The store sales feature table from the partial tables."""
+    sums = read_table(spark, store, "store_day_sums").groupBy("store_id").agg(
+        F.sum("rows").alias("total_rows"), F.sum("units").cast("bigint").alias("total_units"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
+        F.sum("cost").cast(MONEY).alias("total_cost"),
+        F.sum("profit").cast(MONEY).alias("total_profit"),
+        F.try_divide(F.sum("units").cast("double"), F.sum("units_n").cast("double"))
+        .alias("avg_units_per_line"),
+        F.count_distinct("full_date").alias("active_days"))
+
+    def distinct(name: str, column: str, alias: str) -> DataFrame:
+        return (read_table(spark, store, name).select("store_id", column).distinct()
+                .groupBy("store_id").agg(F.count(F.lit(1)).alias(alias)))
+
+    out = (sums.join(distinct("store_day_receipts", "receipt", "total_receipts"), "store_id", "left")
+           .join(distinct("store_day_products", "product_id", "n_products_sold"), "store_id", "left")
+           .join(distinct("store_day_categories", "category", "n_categories_sold"), "store_id", "left")
+           .join(star.dim_store.select("store_id", *STORE_ATTRIBUTES), "store_id"))
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
+                            for c in ["total_receipts", "n_products_sold", "n_categories_sold"]}) \
+        .select(*SALES_FEATURE_COLUMNS)
