@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import trend_model as tm
+from ..session import ensure_checkpoint_dir
 from .series import future_dates, holdout_split
 
 SERIES_KEY = "_series"
@@ -41,6 +42,7 @@ PARAM_FIELDS = [
     T.StructField("y_scale", T.DoubleType()),
     T.StructField("m", T.DoubleType()),
     T.StructField("k", T.DoubleType()),
+    T.StructField("n_changepoints", T.IntegerType()),
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("deltas", T.ArrayType(T.DoubleType())),
     T.StructField("yearly", T.ArrayType(T.DoubleType())),
@@ -80,7 +82,8 @@ def _fit_group(key_names: list[str]):
                 "last_ds": EPOCH + _dt.timedelta(days=params["last_day"]),
                 "span_days": params["span_days"], "y_scale": params["y_scale"],
                 "m": params["m"], "k": params["k"],
-                "changepoints": params["changepoints"], "deltas": params["deltas"],
+                "n_changepoints": len(params["changepoints"]),
+                "changepoints": _padded(params["changepoints"]), "deltas": _padded(params["deltas"]),
                 "yearly": params["yearly"], "weekly": params["weekly"],
                 "sigma": params["sigma"], "delta_scale": params["delta_scale"],
             })
@@ -88,6 +91,17 @@ def _fit_group(key_names: list[str]):
     return fit
 
 
+def fit_partitions(spark) -> int:
+    """Tasks for the grouped fit: at least the cluster's cores and the shuffle width."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _padded(values: list[float]) -> list[float]:
+    """Changepoint arrays padded with zeros to a fixed length: a zero-size change adds nothing."""
+    return list(values) + [0.0] * (tm.N_CHANGEPOINTS - len(values))
+
+
 def forecast_fit(panel: DataFrame, keys: list[str], ds: str = "ds", y: str = "y") -> DataFrame:
     """Fit every series of a long panel; one parameter row per series key.
 
@@ -97,6 +111,10 @@ def forecast_fit(panel: DataFrame, keys: list[str], ds: str = "ds", y: str = "y"
     """
     panel, key_cols = _with_key(panel, keys)
     data = panel.select(*key_cols, F.col(ds).alias("ds"), F.col(y).cast("double").alias("y"))
+    # The panel is small in bytes but each series costs a solve: spread the
+    # series over every core with an explicit hash partitioning (which AQE
+    # keeps, and which the grouping reuses) instead of a byte-sized one.
+    data = data.repartition(fit_partitions(data.sparkSession), *key_cols)
     key_fields = [data.schema[k] for k in key_cols]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + PARAM_FIELDS)
     return data.groupBy(*key_cols).applyInPandas(_fit_group(key_cols), schema)
@@ -113,27 +131,33 @@ def _fourier(days: Column, params: str, period: float, order: int) -> Column:
 
 def _hinges(t: Column) -> Column:
     total = F.lit(0.0)
-    for j in range(1, tm.N_CHANGEPOINTS + 1):
-        term = F.try_element_at("deltas", F.lit(j)) * F.greatest(
-            t - F.try_element_at("changepoints", F.lit(j)), F.lit(0.0))
-        total = total + F.coalesce(term, F.lit(0.0))
+    for j in range(tm.N_CHANGEPOINTS):
+        total = total + F.col("deltas")[j] * F.greatest(t - F.col("changepoints")[j], F.lit(0.0))
     return total
 
 
-def model_terms(ds: Column) -> dict[str, Column]:
-    """Columns of the fitted model at date ``ds``, given the parameter columns in scope."""
-    t = F.datediff(ds, F.col("first_ds")).cast("double") / F.col("span_days")
-    days = F.datediff(ds, F.lit(EPOCH)).cast("double")
+def model_columns(df: DataFrame, ds: str) -> DataFrame:
+    """Add the model's terms at ``ds`` (``_trend``, ``_yearly``, ``_weekly``, ``_sd``).
+
+    The terms are built in stages over named intermediate columns (scaled
+    time, days since epoch), so each costly expression is computed once per
+    row and the projection stays within whole-stage code generation.
+    """
+    staged = df.withColumns({
+        "_t": F.datediff(F.col(ds), F.col("first_ds")).cast("double") / F.col("span_days"),
+        "_d": F.datediff(F.col(ds), F.lit(EPOCH)).cast("double"),
+    })
     scale = F.col("y_scale")
-    trend = scale * (F.col("m") + F.col("k") * t + _hinges(t))
-    yearly = scale * _fourier(days, "yearly", tm.YEARLY_PERIOD, tm.YEARLY_ORDER)
-    weekly = scale * _fourier(days, "weekly", tm.WEEKLY_PERIOD, tm.WEEKLY_ORDER)
-    ahead = F.greatest(t - F.lit(1.0), F.lit(0.0))
+    ahead = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
     var = (F.col("sigma") * F.col("sigma")
-           + F.lit(2.0 / 3.0) * F.size("changepoints") * F.col("delta_scale") * F.col("delta_scale")
+           + F.lit(2.0 / 3.0) * F.col("n_changepoints") * F.col("delta_scale") * F.col("delta_scale")
            * ahead * ahead * ahead)
-    return {"t": t, "trend": trend, "yearly": yearly, "weekly": weekly,
-            "sd": scale * F.sqrt(var)}
+    return staged.withColumns({
+        "_trend": scale * (F.col("m") + F.col("k") * F.col("_t") + _hinges(F.col("_t"))),
+        "_yearly": scale * _fourier(F.col("_d"), "yearly", tm.YEARLY_PERIOD, tm.YEARLY_ORDER),
+        "_weekly": scale * _fourier(F.col("_d"), "weekly", tm.WEEKLY_PERIOD, tm.WEEKLY_ORDER),
+        "_sd": scale * F.sqrt(var),
+    })
 
 
 def forecast_predict(dates: DataFrame, params: DataFrame, keys: list[str], ds: str = "ds",
@@ -147,27 +171,26 @@ def forecast_predict(dates: DataFrame, params: DataFrame, keys: list[str], ds: s
     dates, key_cols = _with_key(dates, keys)
     if not keys and SERIES_KEY not in params.columns:
         params = params.withColumn(SERIES_KEY, F.lit(0))
-    joined = dates.join(params, key_cols, "left")
-    terms = model_terms(F.col(ds))
-    yhat = terms["trend"] + terms["yearly"] + terms["weekly"]
+    joined = model_columns(dates.join(params, key_cols, "left"), ds)
     z = F.lit(z_value(interval_width))
     ok = F.col("status") == F.lit("ok")
-    out = joined.withColumns({
-        "yhat": F.when(ok, yhat),
-        "yhat_lower": F.when(ok, yhat - z * terms["sd"]),
-        "yhat_upper": F.when(ok, yhat + z * terms["sd"]),
+    out = joined.withColumn("_yhat", F.col("_trend") + F.col("_yearly") + F.col("_weekly")).withColumns({
+        "yhat": F.when(ok, F.col("_yhat")),
+        "yhat_lower": F.when(ok, F.col("_yhat") - z * F.col("_sd")),
+        "yhat_upper": F.when(ok, F.col("_yhat") + z * F.col("_sd")),
         "status": F.coalesce(F.col("status"), F.lit("too_short")),
     })
     if components:
-        out = out.withColumns({"_trend": F.when(ok, terms["trend"]),
-                               "_weekly": F.when(ok, terms["weekly"]),
-                               "_yearly": F.when(ok, terms["yearly"])})
-    keep = [c for c in out.columns if c not in PARAM_COLUMNS or c == "status"]
+        out = out.withColumns({"trend": F.when(ok, F.col("_trend")),
+                               "weekly_part": F.when(ok, F.col("_weekly")),
+                               "yearly_part": F.when(ok, F.col("_yearly"))})
+    keep = [c for c in out.columns
+            if (c not in PARAM_COLUMNS or c == "status") and not c.startswith("_")]
     if not keys:
         keep = [c for c in keep if c != SERIES_KEY]
     out = out.select(*keep)
     if components:
-        out = out.withColumnsRenamed({"_trend": "trend", "_weekly": "weekly", "_yearly": "yearly"})
+        out = out.withColumnsRenamed({"weekly_part": "weekly", "yearly_part": "yearly"})
     return out
 
 
@@ -178,6 +201,7 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int = 90, ds: s
     Output: keys, ds, y (NULL in the horizon), yhat, yhat_lower, yhat_upper, status.
     """
     s, key_cols = _with_key(series.select(*keys, F.col(ds).alias("ds"), F.col(y).alias("y")), keys)
+    s = _materialize(s)
     params = forecast_fit(s.where(F.col("y").isNotNull()), key_cols)
     dates = future_dates(s, key_cols, horizon).drop("is_history")
     dated = dates.join(s, key_cols + ["ds"], "left")
@@ -189,6 +213,18 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int = 90, ds: s
     return pred.select(*cols)
 
 
+def _materialize(panel: DataFrame) -> DataFrame:
+    """Checkpoint a series panel: the fit, the dates and the actuals all read it.
+
+    The panel is an aggregate of the fact (one row per series and day), so
+    writing it once to the shared checkpoint folder costs less than
+    recomputing the fact pipeline for each of its three readers, and it cuts
+    the lineage a lost executor would otherwise replay.
+    """
+    ensure_checkpoint_dir(panel.sparkSession)
+    return panel.checkpoint(eager=True)
+
+
 def backtest(series: DataFrame, keys: list[str], n_test: int = 30, horizon: int = 30,
              ds: str = "ds", y: str = "y", interval_width: float = 0.8) -> DataFrame:
     """Hold out each series' last ``n_test`` rows, fit on the rest, score the held-out rows.
@@ -198,7 +234,7 @@ def backtest(series: DataFrame, keys: list[str], n_test: int = 30, horizon: int
     values never reach the fit.
     """
     s, key_cols = _with_key(series.select(*keys, F.col(ds).alias("ds"), F.col(y).alias("y")), keys)
-    split = holdout_split(s, key_cols, n_test)
+    split = _materialize(holdout_split(s, key_cols, n_test))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     params = forecast_fit(train.where(F.col("y").isNotNull()), key_cols)

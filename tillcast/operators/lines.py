@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timeutil import utc_date
 from ..sources.star import Star
 
 
@@ -73,7 +74,7 @@ def sales_star_lines(star: Star) -> DataFrame:
 
 def days_late(loaded_at, full_date):
     """Whole days between the sale day's next night and the UTC load date."""
-    return (F.datediff(F.to_date(loaded_at), full_date) - F.lit(1)).cast("int")
+    return (F.datediff(utc_date(loaded_at), full_date) - F.lit(1)).cast("int")
 
 
 def late_sales_lines(star: Star) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timeutil import utc_midnight_micros
 from ..operators import features as feat
 from ..operators import lines as ln
 from ..operators import series as ser
@@ -54,8 +55,8 @@ def on_time_units(lines: DataFrame, star: Star, allowance_days: int = ON_TIME_DA
     """
     days = ln.known_days(star.dim_date)
     j = ln.dedupe_lines(lines).join(days, "date_id")
-    deadline = F.to_timestamp(F.date_add("full_date", 1 + allowance_days))
-    late = F.col("loaded_at") > deadline
+    deadline = utc_midnight_micros(F.date_add("full_date", 1 + allowance_days))
+    late = F.unix_micros("loaded_at") > deadline
     return j.groupBy("date_id", F.col("full_date").alias("ds")).agg(
         F.sum(F.when(~late, F.col("units_sold"))).cast("bigint").alias("y"),
         F.count(F.when(late, F.lit(1))).alias("n_dropped"))
