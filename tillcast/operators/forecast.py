@@ -184,8 +184,9 @@ def forecast_predict(dates: DataFrame, params: DataFrame, keys: list[str], ds: s
         out = out.withColumns({"trend": F.when(ok, F.col("_trend")),
                                "weekly_part": F.when(ok, F.col("_weekly")),
                                "yearly_part": F.when(ok, F.col("_yearly"))})
+    internal = {"_t", "_d", "_trend", "_yearly", "_weekly", "_sd", "_yhat"}
     keep = [c for c in out.columns
-            if (c not in PARAM_COLUMNS or c == "status") and not c.startswith("_")]
+            if (c not in PARAM_COLUMNS or c == "status") and c not in internal]
     if not keys:
         keep = [c for c in keep if c != SERIES_KEY]
     out = out.select(*keep)
