@@ -49,7 +49,11 @@ def test_spark_prediction_matches_the_model(spark):
     days = np.array([(d - EPOCH).days for d in dates])
     params = tm.fit_series(days, y)
     s = frame(spark, [("a", d, float(v)) for d, v in zip(dates, y)])
-    out = fc.forecast_series(s, ["sid"], 90, components=True).toPandas().sort_values("ds")
+    fitted = fc.forecast_fit(s, ["sid"])
+    horizon = spark.createDataFrame([("a", dates[-1] + dt.timedelta(days=i)) for i in range(1, 91)],
+                                    "sid string, ds date")
+    all_dates = s.select("sid", "ds").unionByName(horizon)
+    out = fc.forecast_predict(all_dates, fitted, ["sid"], components=True).toPandas().sort_values("ds")
     all_days = np.array([(d - EPOCH).days for d in out["ds"]])
     ref = tm.predict_numpy(params, all_days)
     np.testing.assert_allclose(out["yhat"], ref["yhat"], rtol=1e-7, atol=1e-6)

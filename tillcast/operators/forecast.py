@@ -195,23 +195,63 @@ def forecast_predict(dates: DataFrame, params: DataFrame, keys: list[str], ds: s
     return out
 
 
+_FORECAST_FIELDS = [
+    T.StructField("ds", T.DateType()), T.StructField("y", T.DoubleType()),
+    T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
+    T.StructField("yhat_upper", T.DoubleType()), T.StructField("status", T.StringType()),
+    T.StructField("trend", T.DoubleType()), T.StructField("weekly", T.DoubleType()),
+    T.StructField("yearly", T.DoubleType())]
+
+
+def _forecast_group(key_names: list[str], horizon: int, z: float):
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        days = np.array([(d - EPOCH).days for d in pdf["ds"]], dtype=np.int64)
+        y = pdf["y"].to_numpy(dtype=float, na_value=np.nan)
+        order = np.argsort(days, kind="stable")
+        days, y = days[order], y[order]
+        ahead = days[-1] + np.arange(1, horizon + 1, dtype=np.int64)
+        all_days = np.concatenate([days, ahead])
+        out = pd.DataFrame({
+            "ds": [EPOCH + _dt.timedelta(days=int(d)) for d in all_days],
+            "y": np.concatenate([y, np.full(horizon, np.nan)]),
+        })
+        params = tm.fit_series(days, y)
+        if params is None:
+            for c in ("yhat", "yhat_lower", "yhat_upper", "trend", "weekly", "yearly"):
+                out[c] = np.nan
+            out["status"] = "too_short"
+        else:
+            pred = tm.predict_numpy(params, all_days, z)
+            out["yhat"], out["yhat_lower"], out["yhat_upper"] = pred["yhat"], pred["lower"], pred["upper"]
+            out["trend"], out["weekly"], out["yearly"] = pred["trend"], pred["weekly"], pred["yearly"]
+            out["status"] = "ok"
+        for name, value in zip(key_names, key):
+            out[name] = value
+        return out
+    return run
+
+
 def forecast_series(series: DataFrame, keys: list[str], horizon: int = 90, ds: str = "ds",
                     y: str = "y", interval_width: float = 0.8, components: bool = False) -> DataFrame:
     """Fit each series and predict its observed days plus ``horizon`` days after its last day.
 
-    Output: keys, ds, y (NULL in the horizon), yhat, yhat_lower, yhat_upper, status.
+    One shuffle by series key; each task fits its series and evaluates the
+    model on the series' dates in one vectorised pass, so no parameter join
+    or second pass over the panel is needed. Output: keys, ds, y (NULL in
+    the horizon), yhat, yhat_lower, yhat_upper, status[, trend, weekly, yearly].
     """
     s, key_cols = _with_key(series.select(*keys, F.col(ds).alias("ds"), F.col(y).alias("y")), keys)
-    s = _materialize(s)
-    params = forecast_fit(s.where(F.col("y").isNotNull()), key_cols)
-    dates = future_dates(s, key_cols, horizon).drop("is_history")
-    dated = dates.join(s, key_cols + ["ds"], "left")
-    pred = forecast_predict(dated, params, key_cols, interval_width=interval_width,
-                            components=components)
-    cols = [*keys, "ds", "y", "yhat", "yhat_lower", "yhat_upper", "status"]
+    y_type = s.schema["y"].dataType
+    data = s.select(*key_cols, "ds", F.col("y").cast("double").alias("y"))
+    data = data.repartition(fit_partitions(data.sparkSession), *key_cols)
+    key_fields = [T.StructField(data.schema[k].name, data.schema[k].dataType) for k in key_cols]
+    schema = T.StructType(key_fields + _FORECAST_FIELDS)
+    out = data.groupBy(*key_cols).applyInPandas(
+        _forecast_group(key_cols, horizon, z_value(interval_width)), schema)
+    cols = [*keys, "ds", F.col("y").cast(y_type).alias("y"), "yhat", "yhat_lower", "yhat_upper", "status"]
     if components:
         cols += ["trend", "weekly", "yearly"]
-    return pred.select(*cols)
+    return out.select(*cols)
 
 
 def _materialize(panel: DataFrame) -> DataFrame:
