@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import ratio
+from ..session import ensure_checkpoint_dir
 from ..sources.star import Star
 from .lines import costed_products, dedupe_lines
 
@@ -59,6 +60,10 @@ def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.0
     aggregations; the category count stays exact.
     """
     lines = _costed_store_lines(star)
+    # Categories and sale days per store are bounded (by the catalogue's
+    # categories and the calendar), so their exact counts use sets merged
+    # map-side; only receipts and products need distinct aggregation.
+    categories = F.size(F.collect_set("category"))
     if approximate:
         receipts = F.approx_count_distinct("receipt", rsd)
         products = F.approx_count_distinct("product_id", rsd)
@@ -66,7 +71,7 @@ def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.0
     else:
         receipts = F.count_distinct("receipt")
         products = F.count_distinct("product_id")
-        days = F.count_distinct("full_date")
+        days = F.size(F.collect_set("full_date"))
     agg = lines.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.sum("units_sold").cast("bigint").alias("total_units"),
@@ -75,7 +80,7 @@ def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.0
         F.sum("line_cost").cast(MONEY).alias("total_cost"),
         F.sum("profit").cast(MONEY).alias("total_profit"),
         F.avg("units_sold").alias("avg_units_per_line"),
-        F.count_distinct("category").cast("bigint").alias("n_categories_sold"),
+        categories.cast("bigint").alias("n_categories_sold"),
         products.cast("bigint").alias("n_products_sold"),
         days.cast("bigint").alias("active_days"),
     )
@@ -163,6 +168,10 @@ def store_features(star: Star, categories: list[str] | None = None) -> DataFrame
     inv = store_inventory_features(star)
     shares = category_share(store_category_units(star))
     if categories is None:
+        # The share table (stores x categories) is read twice, for its
+        # category list and for the maps: materialise it once.
+        ensure_checkpoint_dir(shares.sparkSession)
+        shares = shares.checkpoint(eager=True)
         categories = share_categories(shares)
     share_maps = share_map(shares, categories)
     revenue = F.col("total_revenue").cast("double")
