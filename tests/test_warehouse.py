@@ -33,6 +33,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_sql_statement(spark, request, which, name, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ..functions import trend_model as tm
 from ..session import ensure_checkpoint_dir
-from .series import future_dates, holdout_split
+from .series import holdout_split
 
 SERIES_KEY = "_series"
 

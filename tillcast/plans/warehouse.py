@@ -170,7 +170,7 @@ def feature_matrix(spark, root):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above. The tables are views under their
+# SQL statements (DuckDB) of the jobs above. The tables are views under their
 # own names; ``lines`` is the fact taken once per line_id.
 
 _LINES = "(SELECT DISTINCT * FROM fact_sales)"
