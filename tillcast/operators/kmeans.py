@@ -101,12 +101,36 @@ def _seed_step(points: DataFrame, runs: list[Run], step: int, seed: int) -> dict
         rows = [(run, k, i, z) for run, (k, i, z) in best.items()]
         yield pd.DataFrame(rows, columns=["run", "key", "store_id", "z"])
 
-    won = (points.mapInPandas(draw, _SEED_SCHEMA)
-           .groupBy("run").agg(F.min(F.struct("key", "store_id", "z")).alias("w"))
+    candidates = points.mapInPandas(draw, _SEED_SCHEMA)
+    if candidates.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS:
+        best: dict[int, tuple] = {}
+        for r in candidates.collect():
+            cand = (r["key"], r["store_id"], r["z"])
+            if r["run"] not in best or cand[:2] < best[r["run"]][:2]:
+                best[r["run"]] = cand
+        return {run: np.asarray(c[2], dtype=float) for run, c in best.items()}
+    won = (candidates.groupBy("run").agg(F.min(F.struct("key", "store_id", "z")).alias("w"))
            .select("run", "w.z").collect())
     return {r["run"]: np.asarray(r["z"], dtype=float) for r in won}
 
 
+# Up to this many input partitions, per-partition partial results (each at
+# most runs x k x (d + 3) numbers) are added up on the driver instead of
+# through a shuffle; beyond it, Spark aggregates them.
+DIRECT_REDUCE_PARTITIONS = 64
+
+
+def _summed(partials: DataFrame, keys: list[str], value: str) -> list:
+    """Sum ``value`` by ``keys`` over the partial rows of every partition."""
+    if partials.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS:
+        totals: dict[tuple, float] = {}
+        for r in partials.collect():
+            k = tuple(r[c] for c in keys)
+            totals[k] = totals.get(k, 0.0) + r[value]
+        return [dict(zip(keys, k), **{value: v}) for k, v in totals.items()]
+    return [r.asDict() for r in partials.groupBy(*keys).agg(F.sum(value).alias(value)).collect()]
+
+
 def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict]:
     """One assignment pass for the active runs: per-cluster counts, sums and changes.
 
@@ -144,8 +168,7 @@ def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict]:
             if frames:
                 yield pd.concat(frames, ignore_index=True)
 
-    rows = (points.mapInPandas(assign, _PASS_SCHEMA)
-            .groupBy("run", "cluster", "pos").agg(F.sum("v").alias("v")).collect())
+    rows = _summed(points.mapInPandas(assign, _PASS_SCHEMA), ["run", "cluster", "pos"], "v")
     result: dict[int, dict] = {}
     for r in rows:
         e = result.setdefault(r["run"], {"n": {}, "sq": 0.0, "changed": 0, "s": {}})
