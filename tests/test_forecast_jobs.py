@@ -54,3 +54,35 @@ def test_backtest_jobs_on_odd_rows(spark, odd):
     stores = fp.store_backtest_accuracy(spark, odd)
     assert stores.where(F.col("n_scored") > F.col("n_test")).count() == 0
     assert stores.where((F.col("status") == "too_short") & (F.col("n_scored") > 0)).count() == 0
+
+
+def test_rolling_origin_folds_are_backtests_of_shortened_series(spark, odd):
+    from pyspark.sql import Window
+
+    from tillcast.operators import forecast as fc
+
+    units = wh.daily_units(spark, odd)
+    folds = fp.rolling_origin_frame(units, [], n_folds=3, step=30).toPandas().set_index("fold")
+    assert list(folds.index.sort_values()) == [0, 1, 2]
+    rank = F.row_number().over(Window.orderBy(F.col("ds").desc()))
+    for f in range(3):
+        kept = units.withColumn("_r", rank).where(F.col("_r") > f * 30).drop("_r")
+        plain = fc.backtest(kept, [], 30, 30).toPandas()
+        row = folds.loc[f]
+        assert row["n_test"] == len(plain) == 30
+        assert row["n_scored"] == plain["yhat"].notna().sum()
+        assert row["test_start"] == plain["ds"].min() and row["test_end"] == plain["ds"].max()
+        assert row["cutoff"] < row["test_start"]
+        assert abs(row["mae"] - plain["abs_error"].mean()) < 1e-9
+        inside = ((plain["y"] >= plain["yhat_lower"]) & (plain["y"] <= plain["yhat_upper"])).sum()
+        assert row["n_covered"] == inside
+    assert folds.loc[0, "test_end"] > folds.loc[1, "test_end"] > folds.loc[2, "test_end"]
+
+
+def test_store_category_backtest_accuracy_covers_every_pair(spark, odd):
+    acc = fp.store_category_backtest_accuracy(spark, odd)
+    pairs = wh.store_category_units(spark, odd).where(F.col("category").isNotNull())
+    assert acc.count() == acc.select("store_id", "category").distinct().count()
+    assert acc.where(F.col("n_scored") > F.col("n_test")).count() == 0
+    assert acc.select("store_id", "category").subtract(
+        pairs.select("store_id", "category")).count() == 0

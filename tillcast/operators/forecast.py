@@ -23,7 +23,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,8 +271,8 @@ def backtest(series: DataFrame, keys: list[str], n_test: int = 30, horizon: int
     """Hold out each series' last ``n_test`` rows, fit on the rest, score the held-out rows.
 
     Predictions cover the ``horizon`` calendar days after each series' last
-    training day; held-out rows beyond them get NULL predictions. The test
-    values never reach the fit.
+    training day (``cutoff``); held-out rows beyond them get NULL
+    predictions. The test values never reach the fit.
     """
     s, key_cols = _with_key(series.select(*keys, F.col(ds).alias("ds"), F.col(y).alias("y")), keys)
     split = _materialize(holdout_split(s, key_cols, n_test))
@@ -289,7 +289,8 @@ def backtest(series: DataFrame, keys: list[str], n_test: int = 30, horizon: int
     out = pred.select(
         *keys, "ds", "y", F.when(ok, F.col("yhat")).alias("yhat"),
         F.when(ok, F.col("yhat_lower")).alias("yhat_lower"),
-        F.when(ok, F.col("yhat_upper")).alias("yhat_upper"), "status")
+        F.when(ok, F.col("yhat_upper")).alias("yhat_upper"), "status",
+        F.col("_last_train").alias("cutoff"))
     err = yd - F.col("yhat")
     return out.withColumns({
         "error": err,
@@ -319,3 +320,25 @@ def coverage(scored: DataFrame, keys: list[str]) -> DataFrame:
                       F.try_divide(F.col("n_covered").cast("double"),
                                    F.col("n_scored").cast("double")).alias("coverage"),
                       "mean_width")
+
+
+def rolling_origin(series: DataFrame, keys: list[str], n_folds: int = 3, step: int = 30,
+                   n_test: int = 30, horizon: int = 30, ds: str = "ds", y: str = "y",
+                   interval_width: float = 0.8) -> DataFrame:
+    """Backtests from ``n_folds`` cut-offs per series, all fitted in one grouped job.
+
+    Fold f drops each series' last ``f * step`` rows and then runs the
+    ordinary backtest on what is left, so fold 0 is the plain backtest and
+    later folds move the origin back in time. Every row is copied into the
+    folds that keep it and ``fold`` joins the series key: the folds are
+    independent series to the grouped fit, which spreads them over the
+    cluster instead of running one backtest job per fold. A fold copy of a
+    series is never larger than the series itself.
+    """
+    s = series.select(*keys, F.col(ds).alias("ds"), F.col(y).alias("y"))
+    w = Window.partitionBy(*keys).orderBy(F.col("ds").desc()) if keys else Window.orderBy(F.col("ds").desc())
+    ranked = s.withColumn("_rank", F.row_number().over(w))
+    folds = ranked.select(*keys, "ds", "y", F.explode(F.sequence(
+        F.lit(0), F.least(F.lit(n_folds - 1), F.floor((F.col("_rank") - 1) / step).cast("int"))
+    )).alias("fold"))
+    return backtest(folds, [*keys, "fold"], n_test, horizon, interval_width=interval_width)

@@ -180,6 +180,43 @@ def category_backtest_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return keyed_backtest_accuracy(ser.category_series(load_star(spark, root)), ["category"])
 
 
+def store_category_backtest_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per (store, category) series: the holdout errors of its own units forecast."""
+    return keyed_backtest_accuracy(ser.store_category_series(load_star(spark, root)),
+                                   ["store_id", "category"])
+
+
+ROLLING_FOLDS = 3
+ROLLING_STEP = 30
+
+
+def rolling_origin_frame(series: DataFrame, keys: list[str], n_folds: int = ROLLING_FOLDS,
+                         step: int = ROLLING_STEP) -> DataFrame:
+    """Accuracy and band coverage per series and fold of a rolling-origin backtest.
+
+    ``cutoff`` is the fold's last training day; fold 0 is the plain backtest.
+    """
+    scored = fc.rolling_origin(series, keys, n_folds, step, HOLDOUT, HOLDOUT,
+                               interval_width=INTERVAL_WIDTH)
+    ok = F.col("yhat_lower").isNotNull() & F.col("y").isNotNull()
+    inside = ok & (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    return scored.groupBy(*keys, "fold").agg(
+        F.max("cutoff").alias("cutoff"), F.min("ds").alias("test_start"), F.max("ds").alias("test_end"),
+        F.count(F.lit(1)).alias("n_test"), F.count("yhat").alias("n_scored"),
+        F.avg("abs_error").alias("mae"), F.avg("pct_error").alias("mape"),
+        F.count(F.when(inside, F.lit(1))).alias("n_covered"),
+        F.first("status").alias("status"))
+
+
+def forecast_rolling_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Backtests of total daily units from three cut-offs 30 rows apart, one row per fold.
+
+    One 30-day holdout rests on one month; moving the origin back shows
+    whether the accuracy holds across months.
+    """
+    return rolling_origin_frame(ser.daily_units(load_star(spark, root)), [])
+
+
 def forecast_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The forecasting job: overall, category and backtest outputs in one new run folder.
 
