@@ -60,10 +60,11 @@ def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.0
     aggregations; the category count stays exact.
     """
     lines = _costed_store_lines(star)
-    # Categories and sale days per store are bounded (by the catalogue's
-    # categories and the calendar), so their exact counts use sets merged
-    # map-side; only receipts and products need distinct aggregation.
-    categories = F.size(F.collect_set("category"))
+    # Exact distinct counts all go through Spark's distinct rewrite (one
+    # Expand, then hash aggregates on (store_id, value) pairs). Mixing in a
+    # collected set would move the whole aggregation onto the object-hash
+    # path, which falls back to sorting once a task holds many stores.
+    categories = F.count_distinct("category")
     if approximate:
         receipts = F.approx_count_distinct("receipt", rsd)
         products = F.approx_count_distinct("product_id", rsd)
@@ -71,7 +72,7 @@ def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.0
     else:
         receipts = F.count_distinct("receipt")
         products = F.count_distinct("product_id")
-        days = F.size(F.collect_set("full_date"))
+        days = F.count_distinct("full_date")
     agg = lines.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.sum("units_sold").cast("bigint").alias("total_units"),
