@@ -176,3 +176,46 @@ def test_formatted_summary(spark):
     assert got[0]["revenue_text"] == "€-1,234" and got[0]["margin_text"] == "51.2%"
     assert got[1]["revenue_text"] == "€2" and got[1]["margin_text"] == "1234.5%"
     assert got[0]["units_text"] == f"{1234.45:,.1f}" and got[1]["units_text"] == f"{0.05:,.1f}"
+
+
+def test_transitions_of_a_segmentation_with_itself_are_the_diagonal(spark, sf001):
+    import datetime as dt
+
+    from tillcast.plans import segmentation as sg
+    from tillcast.sources.star import load_star
+
+    seg = sg.segment(load_star(spark, sf001))
+    out = sg.transitions_frame(seg, seg, dt.date(2020, 1, 1)).toPandas()
+    sizes = seg.labels.groupBy("cluster").count().toPandas().set_index("cluster")["count"]
+    assert (out["earlier_cluster"] == out["later_cluster"]).all()
+    assert (out["share_of_earlier"] == 1.0).all()
+    assert dict(zip(out["later_cluster"], out["n_stores"])) == sizes.to_dict()
+    assert (out["earlier_k"] == seg.best_k).all() and (out["later_k"] == seg.best_k).all()
+
+
+def test_snapshot_keeps_lines_up_to_the_cutoff(spark, odd):
+    from tillcast.plans import segmentation as sg
+    from tillcast.sources.star import load_star
+
+    star = load_star(spark, odd)
+    cutoff = sg.last_sales_day(star)
+    days = star.dim_date.where(F.col("full_date").isNotNull())
+    snap = sg.snapshot(star, cutoff)
+    assert snap.fact_sales.count() == star.fact_sales.join(days, "date_id", "left_semi").count()
+    early = sg.snapshot(star, cutoff.replace(day=1))
+    lines = early.fact_sales.join(star.dim_date, "date_id")
+    assert lines.where(F.col("full_date") > F.lit(cutoff.replace(day=1))).count() == 0
+    assert early.fact_inventory.where(
+        F.to_date("counted_at") > F.lit(cutoff.replace(day=1))).count() == 0
+
+
+def test_cluster_transitions_count_every_store_once(spark, sf001):
+    from tillcast.plans import segmentation as sg
+    from tillcast.sources.star import load_star
+
+    out = sg.cluster_transitions(spark, sf001).toPandas()
+    later = sg.segment(load_star(spark, sf001))
+    assert out["n_stores"].sum() == later.labels.count()
+    assert set(out["later_cluster"]) <= set(range(later.best_k))
+    shares = out.groupby(out["earlier_cluster"].fillna(-1))["share_of_earlier"].sum()
+    assert np.allclose(shares.to_numpy(), 1.0)

@@ -8,9 +8,10 @@ every k. The individual jobs below take what they need from it.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import with_position
@@ -24,6 +25,7 @@ from ..operators.scaling import standardize
 from ..operators.silhouette import silhouette_estimate, silhouette_values
 from ..session import ensure_checkpoint_dir, work_folder
 from ..sources.sink import new_run_folder, write_csv
+from ..operators.lines import known_days
 from ..sources.star import Star, load_star
 
 MAX_K = 10
@@ -287,3 +289,58 @@ def segmentation_run(spark, root, out_root: str | None = None):
     rows = [("store_assignments", segments.count(), seg.best_k, seg.silhouette),
             ("cluster_summary", summary.count(), seg.best_k, seg.silhouette)]
     return spark.createDataFrame(rows, "output string, n_rows bigint, best_k int, silhouette double")
+
+
+SNAPSHOT_LAG_DAYS = 365
+
+
+def snapshot(star: Star, cutoff) -> Star:
+    """The star as it stood at the end of ``cutoff``: lines of days up to it, counts taken by it.
+
+    Lines whose day is unknown cannot be placed in time and are left out;
+    the dimensions are kept whole.
+    """
+    days = star.dim_date.where(F.col("full_date") <= F.lit(cutoff)).select("date_id")
+    return Star(
+        fact_sales=star.fact_sales.join(days, "date_id", "left_semi"),
+        fact_inventory=star.fact_inventory.where(F.to_date("counted_at") <= F.lit(cutoff)),
+        dim_store=star.dim_store, dim_product=star.dim_product, dim_date=star.dim_date)
+
+
+def last_sales_day(star: Star):
+    """The latest calendar day with a sales line (one value)."""
+    return (star.fact_sales.join(known_days(star.dim_date), "date_id", "inner")
+            .agg(F.max("full_date").alias("d")).first()["d"])
+
+
+def transitions_frame(earlier: Segmentation, later: Segmentation, cutoff) -> DataFrame:
+    """Stores per (earlier cluster, later cluster), with the share of the earlier cluster.
+
+    Cluster numbers of two runs are not aligned, so the result is the full
+    cross-tabulation: how each earlier segment splits across the later ones.
+    A store without sales by the cut-off has a NULL earlier cluster.
+    """
+    pairs = (earlier.labels.select("store_id", F.col("cluster").alias("earlier_cluster"))
+             .join(later.labels.select("store_id", F.col("cluster").alias("later_cluster")),
+                   "store_id", "full"))
+    counts = pairs.groupBy("earlier_cluster", "later_cluster").agg(
+        F.count(F.lit(1)).alias("n_stores"))
+    w = Window.partitionBy("earlier_cluster")
+    return counts.select(
+        F.lit(cutoff).alias("snapshot_date"),
+        F.lit(earlier.best_k).cast("int").alias("earlier_k"), "earlier_cluster",
+        F.lit(later.best_k).cast("int").alias("later_k"), "later_cluster", "n_stores",
+        (F.col("n_stores") / F.sum("n_stores").over(w)).alias("share_of_earlier"))
+
+
+def cluster_transitions(spark, root, lag_days: int = SNAPSHOT_LAG_DAYS):
+    """How stores move between segments from a snapshot ``lag_days`` before the last sale to now.
+
+    Both segmentations run the full pipeline (features, sweep, chosen k) on
+    their own data; only the label tables meet, in one join on store_id.
+    """
+    star = load_star(spark, root)
+    cutoff = last_sales_day(star) - dt.timedelta(days=lag_days)
+    earlier = segment(snapshot(star, cutoff))
+    later = segment(star)
+    return transitions_frame(earlier, later, cutoff)
