@@ -145,3 +145,31 @@ def test_accuracy_skips_missing_and_zero(spark):
     r = fc.accuracy(scored, ["sid"]).first()
     assert r["mae"] == pytest.approx(7.5) and r["mape"] == pytest.approx(10.0)
     assert r["n_test"] == 3 and r["n_scored"] == 2
+
+
+def test_l1_solver_matches_sign_enumeration():
+    import itertools
+
+    rng = np.random.default_rng(7)
+    for _ in range(20):
+        X = rng.normal(size=(40, 7))
+        X[:, 3] = X[:, 2] + rng.normal(0, 0.1, 40)
+        G, c = X.T @ X, X.T @ rng.normal(size=40)
+        ridge = np.r_[0.1, 0.1, np.zeros(5)]
+        l1 = np.arange(2, 7)
+        lam = float(rng.uniform(0.5, 20.0))
+        A = G + np.diag(ridge)
+
+        def objective(b):
+            return 0.5 * b @ A @ b - c @ b + lam * np.abs(b[l1]).sum()
+
+        best = np.inf
+        for signs in itertools.product((-1, 0, 1), repeat=5):
+            s = np.r_[0, 0, signs]
+            keep = np.r_[True, True, np.array(signs) != 0]
+            b = np.zeros(7)
+            b[keep] = np.linalg.solve(A[np.ix_(keep, keep)], (c - lam * s)[keep])
+            if np.all(np.sign(b[l1]) == np.array(signs)):
+                best = min(best, objective(b))
+        got = tm._solve_fixed_sigma(G, c, ridge, l1, lam, np.linalg.solve(A + np.eye(7), c))
+        assert objective(got) <= best + 1e-9 * max(1.0, abs(best))

@@ -9,8 +9,8 @@ with t the time scaled to [0, 1] over the fitted days, d the days since
 1970-01-01, priors k, m ~ N(0, 5), delta_j ~ Laplace(0, 0.05), Fourier
 coefficients ~ N(0, 10) and sigma ~ half-N(0, 0.5). For a fixed sigma the
 problem is a ridge regression with an L1 penalty on the trend changes; it is
-solved with ADMM on the small Gram matrix, alternating with the closed-form
-sigma update ``sigma^2 = (sqrt(n^2 + 16 RSS) - n) / 8``.
+solved exactly by an active-set method on the small Gram matrix, alternating
+with the closed-form sigma update ``sigma^2 = (sqrt(n^2 + 16 RSS) - n) / 8``.
 
 This module is the per-series numeric kernel only. Grouping series,
 shuffling them to workers and applying the parameters are Spark jobs in
@@ -66,60 +66,59 @@ def design(t: np.ndarray, days: np.ndarray, cps: np.ndarray) -> np.ndarray:
                       fourier_terms(days, WEEKLY_PERIOD, WEEKLY_ORDER)])
 
 
-def _solve_signed(G, c, ridge, l1_idx, lam, delta):
-    """Exact minimiser for a fixed sign pattern of the L1 coordinates, or None.
+def _solve_fixed_sigma(G, c, ridge, l1_idx, lam, b0, max_steps=None):
+    """Exact minimiser of 0.5 b'(G + diag(ridge)) b - c'b + lam * |b[l1_idx]|_1.
 
-    Coordinates of ``l1_idx`` with ``delta == 0`` are held at zero; the rest
-    keep their sign. The result is returned only if it keeps those signs and
-    the zero coordinates satisfy the optimality condition |gradient| <= lam.
+    An active-set method on the small Gram matrix. The current point is kept
+    sign-consistent: the non-zero L1 coordinates have fixed signs and each
+    step solves the problem restricted to them exactly. A step that would flip
+    a sign stops where the first coordinate reaches zero and drops it; at a
+    restricted optimum, the zero coordinate whose gradient most exceeds
+    ``lam`` joins with the sign of its gradient, and its part of the next step
+    has that sign, so the objective falls at every step. It ends when every
+    zero coordinate satisfies |gradient| <= lam. ``b0`` (the previous
+    solution, whose signs rarely change between noise updates) is the start.
     """
-    p = G.shape[0]
-    signs = np.zeros(p)
-    signs[l1_idx] = np.sign(delta)
-    free = np.ones(p, dtype=bool)
-    free[l1_idx[delta == 0]] = False
     A = G + np.diag(ridge)
-    fi = np.flatnonzero(free)
-    b = np.zeros(p)
-    try:
-        b[fi] = np.linalg.solve(A[np.ix_(fi, fi)], c[fi] - lam * signs[fi])
-    except np.linalg.LinAlgError:
-        return None
-    moved = l1_idx[delta != 0]
-    if np.any(np.sign(b[moved]) != signs[moved]):
-        return None
-    zero = l1_idx[delta == 0]
-    grad = c[zero] - A[zero] @ b
-    if np.any(np.abs(grad) > lam * (1 + 1e-9) + 1e-12):
-        return None
-    return b
-
-
-def _solve_fixed_sigma(G, c, ridge, l1_idx, lam, b0, max_iter=200):
-    """min 0.5 b'(G + diag(ridge)) b - c'b + lam * |b[l1_idx]|_1.
-
-    Iteratively reweighted ridge (|x| ~ x^2 / |x_prev|) finds the support and
-    signs; an exact solve on that sign pattern then removes the approximation.
-    """
-    A0 = G + np.diag(ridge)
-    b = b0.copy()
+    p = len(c)
     if len(l1_idx) == 0:
-        return np.linalg.solve(A0 + 1e-12 * np.eye(len(c)), c)
+        return np.linalg.solve(A + 1e-12 * np.eye(p), c)
+    is_l1 = np.zeros(p, dtype=bool)
+    is_l1[l1_idx] = True
+    b = np.asarray(b0, dtype=float).copy()
     scale = max(1.0, float(np.max(np.abs(b))))
-    for it in range(max_iter):
-        A = A0.copy()
-        w = lam / np.maximum(np.abs(b[l1_idx]), 1e-12 * scale)
-        A[l1_idx, l1_idx] += w
-        b_new = np.linalg.solve(A, c)
-        step = float(np.max(np.abs(b_new - b)))
-        b = b_new
-        if it % 5 == 4 or step < 1e-12:
-            delta = np.where(np.abs(b[l1_idx]) > 1e-7 * scale, b[l1_idx], 0.0)
-            exact = _solve_signed(G, c, ridge, l1_idx, lam, delta)
-            if exact is not None:
-                return exact
-    b = b.copy()
-    b[l1_idx] = np.where(np.abs(b[l1_idx]) > 1e-9 * scale, b[l1_idx], 0.0)
+    b[l1_idx] = np.where(np.abs(b[l1_idx]) > 1e-12 * scale, b[l1_idx], 0.0)
+    sign = np.zeros(p)
+    sign[l1_idx] = np.sign(b[l1_idx])
+    active = ~is_l1 | (sign != 0)
+    for _ in range(max_steps or 50 * p):
+        idx = np.flatnonzero(active)
+        target = np.zeros(p)
+        try:
+            target[idx] = np.linalg.solve(A[np.ix_(idx, idx)], c[idx] - lam * sign[idx])
+        except np.linalg.LinAlgError:
+            return b
+        bad = idx[is_l1[idx] & (sign[idx] * target[idx] <= 0.0)]
+        if bad.size:
+            frac = b[bad] / (b[bad] - target[bad])
+            t = float(np.clip(frac.min(), 0.0, 1.0))
+            b = b + t * (target - b)
+            drop = bad[frac <= t * (1 + 1e-12) + 1e-15]
+            b[drop] = 0.0
+            sign[drop] = 0.0
+            active[drop] = False
+            continue
+        b = target
+        zero = np.flatnonzero(is_l1 & ~active)
+        if zero.size == 0:
+            return b
+        g = c[zero] - A[zero] @ b
+        excess = np.abs(g) - lam
+        j = int(np.argmax(excess))
+        if excess[j] <= lam * 1e-9 + 1e-12:
+            return b
+        sign[zero[j]] = np.sign(g[j])
+        active[zero[j]] = True
     return b
 
 
