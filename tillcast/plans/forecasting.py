@@ -44,7 +44,14 @@ def overall_fit(daily: DataFrame) -> DataFrame:
 
 
 def overall_predictions(daily: DataFrame, horizon: int = HORIZON, components: bool = False) -> DataFrame:
-    """Long predictions (measure, ds, yhat, yhat_lower, yhat_upper[, components])."""
+    """Long predictions (measure, ds, yhat, yhat_lower, yhat_upper[, components]).
+
+    The daily series feeds both the fit and the forecast dates; it is one row
+    per day, so it is written once to the checkpoint folder instead of
+    running the fact pipeline for each reader.
+    """
+    ensure_checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint(eager=True)
     return fc.forecast_predict(measure_dates(daily, horizon), overall_fit(daily), ["measure"],
                                interval_width=INTERVAL_WIDTH, components=components)
 
