@@ -173,3 +173,25 @@ def test_l1_solver_matches_sign_enumeration():
                 best = min(best, objective(b))
         got = tm._solve_fixed_sigma(G, c, ridge, l1, lam, np.linalg.solve(A + np.eye(7), c))
         assert objective(got) <= best + 1e-9 * max(1.0, abs(best))
+
+
+def test_rolling_origin_per_series_matches_shortened_backtests(spark):
+    # Two made-up series of different lengths, one with a NULL value and a gap.
+    da, ya, _ = planted(60, seed=8)
+    db, yb, _ = planted(45, seed=9, start=dt.date(2022, 3, 1))
+    rows = [("a", d, float(v)) for d, v in zip(da, ya)]
+    rows[20] = ("a", rows[20][1], None)
+    del rows[30]
+    rows += [("b", d, float(v)) for d, v in zip(db, yb)]
+    folds = fc.rolling_origin(frame(spark, rows), ["sid"], n_folds=3, step=7, n_test=5, horizon=5)
+    got = folds.toPandas().sort_values(["sid", "fold", "ds"])
+    for sid in ("a", "b"):
+        mine = sorted((r for r in rows if r[0] == sid), key=lambda r: r[1])
+        for f in range(3):
+            kept = mine[:len(mine) - 7 * f]
+            plain = fc.backtest(frame(spark, kept), ["sid"], 5, 5).toPandas().sort_values("ds")
+            part = got[(got["sid"] == sid) & (got["fold"] == f)]
+            assert list(part["ds"]) == list(plain["ds"])
+            np.testing.assert_allclose(part["yhat"].to_numpy(float), plain["yhat"].to_numpy(float),
+                                       rtol=1e-9, equal_nan=True)
+            assert (part["cutoff"] == kept[-6][1]).all()
