@@ -59,6 +59,11 @@ def z_value(interval_width: float) -> float:
     return NormalDist().inv_cdf(0.5 + interval_width / 2.0)
 
 
+def epoch_days(dates: pd.Series) -> np.ndarray:
+    """Days since 1970-01-01 of a column of dates, converted as one array."""
+    return np.asarray(dates.tolist(), dtype="datetime64[D]").astype(np.int64)
+
+
 def _with_key(panel: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     if keys:
         return panel, keys
@@ -67,7 +72,7 @@ def _with_key(panel: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
 
 def _fit_group(key_names: list[str]):
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        days = np.array([(d - EPOCH).days for d in pdf["ds"]], dtype=np.int64)
+        days = epoch_days(pdf["ds"])
         y = pdf["y"].to_numpy(dtype=float, na_value=np.nan)
         params = tm.fit_series(days, y)
         row = dict(zip(key_names, key))
@@ -205,7 +210,7 @@ _FORECAST_FIELDS = [
 
 def _forecast_group(key_names: list[str], horizon: int, z: float):
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        days = np.array([(d - EPOCH).days for d in pdf["ds"]], dtype=np.int64)
+        days = epoch_days(pdf["ds"])
         y = pdf["y"].to_numpy(dtype=float, na_value=np.nan)
         order = np.argsort(days, kind="stable")
         days, y = days[order], y[order]
