@@ -217,7 +217,7 @@ def _forecast_group(key_names: list[str], horizon: int, z: float):
         ahead = days[-1] + np.arange(1, horizon + 1, dtype=np.int64)
         all_days = np.concatenate([days, ahead])
         out = pd.DataFrame({
-            "ds": [EPOCH + _dt.timedelta(days=int(d)) for d in all_days],
+            "ds": all_days.astype("datetime64[D]").astype(object),
             "y": np.concatenate([y, np.full(horizon, np.nan)]),
         })
         params = tm.fit_series(days, y)
