@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,13 +49,19 @@ class Segmentation:
     silhouette: float
     labels: DataFrame
     all_labels: DataFrame
-    loadings: object
-    eigen: object
-    ratios: object
-    means: object
+
+    @cached_property
+    def pca(self):
+        """Loadings, eigenvalues, variance ratios and means of the z vectors, fitted on first use.
+
+        Only the projection needs them, so jobs that report the sweep or the
+        clusters never run the fit.
+        """
+        return pc.fit_pca(self.z)
 
     def segments(self) -> DataFrame:
-        proj = pc.project(self.z, self.loadings, self.means)
+        loadings, _, _, means = self.pca
+        proj = pc.project(self.z, loadings, means)
         return (self.features.select(*IDENTITY)
                 .join(self.labels.select("store_id", "cluster"), "store_id")
                 .join(proj, "store_id")
@@ -108,7 +115,7 @@ def sweep_scores(z: DataFrame, all_labels: DataFrame, ks: list[int], n: int,
 
 def segment(star: Star, max_k: int = MAX_K, n_init: int = N_INIT, seed: int = SEED,
             approximate: bool = False) -> Segmentation:
-    """Features, scaling, the k sweep, the chosen labels and the projection."""
+    """Features, scaling, the k sweep and the chosen labels; the projection is fitted on demand."""
     spark = star.fact_sales.sparkSession
     features, z = scaled_features(star)
     n = z.count()
@@ -120,9 +127,7 @@ def segment(star: Star, max_k: int = MAX_K, n_init: int = N_INIT, seed: int = SE
     sweep = spark.createDataFrame(rows, "k int, inertia double, silhouette double")
     best = sorted(rows, key=lambda r: (-(r[2] if r[2] is not None else -2.0), r[0]))[0]
     labels = all_labels.where(F.col("k") == best[0]).select("store_id", "cluster", "distance")
-    loadings, eigen, ratios, means = pc.fit_pca(z)
-    return Segmentation(features, z, n, sweep, best[0], best[2], labels, all_labels,
-                        loadings, eigen, ratios, means)
+    return Segmentation(features, z, n, sweep, best[0], best[2], labels, all_labels)
 
 
 def _segment(spark: SparkSession, root: str, **kw) -> Segmentation:
