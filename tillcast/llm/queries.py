@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import (compression, language_id, mixing, nearest, packing, secret_scan, simhash,
-                          toxicity)
+from tillcast.llm import (compression, language_id, mixing, nearest, packing, passages, secret_scan,
+                          simhash, suffixes, toxicity)
 from tillcast.llm.common import crc32_fold
 
 
@@ -68,3 +68,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = _table(spark, root, "embeddings")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses and keeps when passages of earlier documents go."""
+    kept = passages.remove_repeated(_table(spark, root, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses and keeps when byte strings that occur elsewhere go."""
+    kept = suffixes.remove_repeated(_table(spark, root, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
