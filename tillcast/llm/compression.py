@@ -18,9 +18,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: (least bytes, lowest ratio, highest ratio) of compressed to plain size for whole documents.
-DOCUMENT_BANDS = ((0, 0.0, 9.0), (200, 0.30, 0.95), (1_000, 0.25, 0.80), (4_000, 0.20, 0.70), (16_000, 0.15, 0.65))
+#: Longer prose compresses better. Clean prose lies well inside: the lowest ratios are about three
+#: quarters of what it usually reaches at that length, so a small vocabulary doesn't fail.
+DOCUMENT_BANDS = (
+    (0, 0.0, 9.0), (200, 0.40, 0.95), (1_000, 0.36, 0.80), (2_000, 0.34, 0.75), (4_000, 0.32, 0.70),
+    (8_000, 0.31, 0.65), (16_000, 0.30, 0.65), (32_000, 0.28, 0.65), (64_000, 0.26, 0.65))
 #: The band of a full chunk, and the share of full chunks that may lie outside it.
-CHUNK_BYTES, CHUNK_BAND, LOOSE_CHUNKS = 4_096, (0.20, 0.70), 0.25
+CHUNK_BYTES, CHUNK_BAND, LOOSE_CHUNKS = 4_096, (0.30, 0.70), 0.25
 SIGNS = "#*$%&|<>"
 LEVEL = 3
 

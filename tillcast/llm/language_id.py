@@ -115,7 +115,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Cont
         after_one = _escaped(one, np.repeat(after_none, 256, axis=0))
         bits[:256, :, k] = -np.log2(np.maximum(after_one, 1e-30))
         bits[256:, :, k] = -np.log2(np.maximum(_escaped(two, after_one[pairs & 255]), 1e-30))
-    return ContextTrees(languages, context_of, bits.reshape(-1, len(languages)))
+    return ContextTrees(languages, context_of, bits.reshape(len(bits) * 256, len(languages)))
 
 
 def language(text: Column, trees: ContextTrees) -> Column:
