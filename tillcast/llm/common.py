@@ -23,3 +23,22 @@ def column(frame: DataFrame, name: str) -> Column:
 def crc32_fold(key: Column, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1``: the CRC-32 of the key as text."""
     return F.crc32(key.cast("string").cast("binary")) % folds
+
+
+#: Ids are told apart by so many buckets before texts are moved.
+ID_BUCKETS = 1 << 20
+
+
+def split_by_ids(rows: DataFrame, found: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of ``found``, and those whose key surely isn't.
+
+    Only the first need to be shuffled for a join with ``found``. The hash buckets of its keys
+    decide, at most ``ID_BUCKETS`` numbers, which is what makes them safe to broadcast. With very
+    many keys all buckets fill up and every row counts as possible.
+    """
+    def bucket() -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int")
+
+    buckets = F.broadcast(found.select(bucket().alias("bucket")).distinct())
+    here = bucket() == F.col("bucket")
+    return rows.join(buckets, here, "left_semi"), rows.join(buckets, here, "left_anti")

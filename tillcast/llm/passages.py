@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillcast.llm.common import column
+from tillcast.llm.common import column, split_by_ids
 from tillcast.llm.rolling import Rolling, covered
 from tillcast.session import ensure_checkpoint_dir
 
@@ -107,7 +107,7 @@ def repeated_runs(docs: DataFrame, window: int = 50) -> DataFrame:
     judged = judged.where("repeated or several").checkpoint()
     # The first document with given surroundings stands for them where others differ in part.
     asked = judged.where("not repeated").groupBy("doc").agg(F.collect_list("run").alias("runs"))
-    single = docs.join(asked, "doc").select("doc", "text", "runs").mapInArrow(
+    single = split_by_ids(docs, asked, "doc")[0].join(asked, "doc").select("doc", "text", "runs").mapInArrow(
         _windows(window), "hash long, doc long, run long").checkpoint()
     firsts = single.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     later = single.join(firsts.select("hash", "first"), "hash").where("doc > first")
@@ -124,7 +124,10 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     rows = docs.select(column(docs, id_col).cast("long").alias("doc"),
                        F.coalesce(column(docs, text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
-    runs = repeated_runs(rows.where("doc is not null"), window).groupBy("doc").agg(F.collect_list("run").alias("runs"))
+    runs = repeated_runs(rows.where("doc is not null"), window).groupBy("doc").agg(
+        F.collect_list("run").alias("runs")).checkpoint()
+    some, none = split_by_ids(rows, runs, "doc")
+    rows = some.join(runs, "doc", "left").unionByName(none.withColumn("runs", F.lit(None).cast("array<bigint>")))
 
     @F.pandas_udf("n_words long, n_removed long, kept binary")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -140,5 +143,5 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
             out.append((len(words) + gone, gone, b" ".join(words)))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    return rows.join(runs, "doc", "left").select(F.col("doc").alias("doc_id"), cut("text", "runs").alias("c")).select(
+    return rows.select(F.col("doc").alias("doc_id"), cut("text", "runs").alias("c")).select(
         "doc_id", "c.n_words", "c.n_removed", F.col("c.kept").cast("string").alias("kept"))

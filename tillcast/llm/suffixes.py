@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import column
+from tillcast.llm.common import column, split_by_ids
 from tillcast.llm.rolling import Rolling, covered, mixed
 from tillcast.session import ensure_checkpoint_dir
 
@@ -174,7 +174,7 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
     judged = judged.select("anchor", "doc", "run", "repeated", (F.col("several") & (F.col("turn") == 1)).alias("asked"))
     judged = judged.where("repeated or asked").checkpoint()
     asked = judged.where("asked").groupBy("doc").agg(F.collect_list(F.struct("anchor", "run")).alias("asked"))
-    pieces = docs.join(asked, "doc").select("doc", "text", "asked").mapInArrow(
+    pieces = split_by_ids(docs, asked, "doc")[0].join(asked, "doc").select("doc", "text", "asked").mapInArrow(
         _zone_bytes(length), "anchor long, doc long, start long, bytes binary")
     matched = pieces.repartition("anchor").mapInArrow(_matches(length), "doc long, run long")
     return judged.where("repeated").select("doc", "run").unionAll(matched)
@@ -191,7 +191,10 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     rows = docs.select(column(docs, id_col).cast("long").alias("doc"),
                        F.coalesce(column(docs, text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
-    runs = repeated_runs(rows.where("doc is not null"), length).groupBy("doc").agg(F.collect_list("run").alias("runs"))
+    runs = repeated_runs(rows.where("doc is not null"), length).groupBy("doc").agg(
+        F.collect_list("run").alias("runs")).checkpoint()
+    some, none = split_by_ids(rows, runs, "doc")
+    rows = some.join(runs, "doc", "left").unionByName(none.withColumn("runs", F.lit(None).cast("array<bigint>")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -206,5 +209,5 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
             out.append((len(text), int(mask.sum()), spans, np.frombuffer(text, np.uint8)[~mask].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(runs, "doc", "left").select(F.col("doc").alias("doc_id"), cut("text", "runs").alias("c")).select(
+    return rows.select(F.col("doc").alias("doc_id"), cut("text", "runs").alias("c")).select(
         "doc_id", "c.*")
