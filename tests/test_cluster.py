@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,9 @@ from tillcast.operators import pca as pc
 from tillcast.operators import report as rp
 from tillcast.operators.scaling import standardize
 from tillcast.operators.silhouette import silhouette_estimate, silhouette_values
-from tillcast.plans.segmentation import candidate_ks, TooFewStores
+from tillcast.functions.ordering import with_position
+from tillcast.functions.timeutil import utc_date
+from tillcast.plans.segmentation import candidate_ks, kmeans_assign, TooFewStores
 
 
 def points(spark, X, ids=None, col="z"):
@@ -56,7 +60,7 @@ def test_blocked_silhouette_matches_brute_force(spark):
     np.testing.assert_allclose(got["s"], brute_silhouette(X, labels), rtol=1e-9, atol=1e-12)
     got1 = silhouette_values(p, lab, len(X), block_size=16).where("q = 1").groupBy().agg(F.avg("s")).first()[0]
     assert got1 == pytest.approx(brute_silhouette(X, (labels == 0).astype(int)).mean())
-    est = silhouette_estimate(p, lab, sample_size=50).where("q = 0").groupBy().agg(F.avg("s")).first()[0]
+    est = silhouette_estimate(p, lab).where("q = 0").groupBy().agg(F.avg("s")).first()[0]
     assert abs(est - brute_silhouette(X, labels).mean()) < 0.05
 
 
@@ -198,15 +202,12 @@ def test_snapshot_keeps_lines_up_to_the_cutoff(spark, odd):
     from tillcast.sources.star import load_star
 
     star = load_star(spark, odd)
-    cutoff = sg.last_sales_day(star)
-    days = star.dim_date.where(F.col("full_date").isNotNull())
-    snap = sg.snapshot(star, cutoff)
-    assert snap.fact_sales.count() == star.fact_sales.join(days, "date_id", "left_semi").count()
-    early = sg.snapshot(star, cutoff.replace(day=1))
-    lines = early.fact_sales.join(star.dim_date, "date_id")
-    assert lines.where(F.col("full_date") > F.lit(cutoff.replace(day=1))).count() == 0
-    assert early.fact_inventory.where(
-        F.to_date("counted_at") > F.lit(cutoff.replace(day=1))).count() == 0
+    cutoff = sg.last_sales_day(star).replace(day=1)
+    known = star.fact_sales.join(star.dim_date.where("full_date is not null"), "date_id")
+    assert sg.snapshot(star, dt.date.max).fact_sales.count() == known.count()
+    early = sg.snapshot(star, cutoff).fact_sales.join(star.dim_date, "date_id")
+    in_time = known.where((F.col("full_date") <= F.lit(cutoff)) & (utc_date(F.col("loaded_at")) <= F.lit(cutoff)))
+    assert 0 < early.count() == in_time.count() < known.where(F.col("full_date") <= F.lit(cutoff)).count()
 
 
 def test_cluster_transitions_count_every_store_once(spark, sf001):
@@ -214,8 +215,55 @@ def test_cluster_transitions_count_every_store_once(spark, sf001):
     from tillcast.sources.star import load_star
 
     out = sg.cluster_transitions(spark, sf001).toPandas()
-    later = sg.segment(load_star(spark, sf001))
+    later = sg.segment(sg.snapshot(load_star(spark, sf001), dt.date.max))
     assert out["n_stores"].sum() == later.labels.count()
     assert set(out["later_cluster"]) <= set(range(later.best_k))
     shares = out.groupby(out["earlier_cluster"].fillna(-1))["share_of_earlier"].sum()
     assert np.allclose(shares.to_numpy(), 1.0)
+
+
+def test_positions_survive_moved_partitions(spark):
+    rows = spark.createDataFrame([(i, f"n{i * 7 % 50:02}") for i in range(50)], "store_id int, name string")
+    placed = with_position(rows, [F.col("name")], partitions=8)
+    for moved in (placed, placed.coalesce(1), placed.repartition(5), placed.union(placed.limit(0))):
+        got = [r["position"] for r in moved.orderBy("name").collect()]
+        assert got == list(range(1, 51))
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_box_statistics_of_five_values(spark, approximate):
+    rows = [(i, 0, float(v)) for i, v in enumerate((4, 100, 1, 3, 2))] + [(9, 1, 7.0)]
+    frame = spark.createDataFrame(rows, "store_id long, cluster int, v double")
+    frame = frame.select("store_id", "cluster", *[F.col("v").alias(m) for m in rp.BOX_METRICS])
+    got = {(r["cluster"], r["metric"]): r for r in rp.cluster_box_stats(frame, approximate).collect()}
+    assert len(got) == 8
+    for m in rp.BOX_METRICS:
+        assert tuple(got[0, m])[2:] == (5, 2.0, 3.0, 4.0, 1.0, 4.0, 1)
+        assert tuple(got[1, m])[2:] == (1, 7.0, 7.0, 7.0, 7.0, 7.0, 0)
+    out = rp.cluster_outliers(frame).collect()
+    assert [(r["store_id"], r["side"]) for r in out] == [(1, "high")] * 4
+
+
+def test_estimated_quartiles_stay_within_a_hundredth_of_a_rank(spark):
+    values = np.random.default_rng(2).lognormal(size=3000)
+    frame = spark.createDataFrame([(i, 0, float(v)) for i, v in enumerate(values)], "store_id long, cluster int, v double")
+    frame = frame.select("store_id", "cluster", *[F.col("v").alias(m) for m in rp.BOX_METRICS])
+    row = rp.cluster_box_stats(frame, True).first()
+    exact = rp.cluster_box_stats(frame, False).first()
+    for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+        assert exact[name] == pytest.approx(np.quantile(values, p))
+        assert np.quantile(values, p - 0.01) <= row[name] <= np.quantile(values, p + 0.01)
+
+
+def test_labels_do_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(5)
+    X = np.vstack([rng.normal(c, 0.5, (30, 3)) for c in (0, 3, 7)])
+    p = points(spark, X)
+    got = [sorted(map(tuple, km.kmeans_sweep(p.repartition(n), [3], 3)[0].select("store_id", "cluster").collect()))
+           for n in (1, 8, 100)]
+    assert got[0] == got[1] == got[2]
+
+
+def test_impossible_number_of_clusters(spark, sf001):
+    with pytest.raises(ValueError):
+        kmeans_assign(spark, sf001, k=50)

@@ -33,13 +33,10 @@ def test_schema_check_fails_loudly(spark):
         assert "date_id" in str(e) or "store_id" in str(e)
 
 
-def test_sql_over_views_and_jdbc(spark, sf001):
+def test_sql_over_views_counts_each_line_once(spark, sf001):
     star = load_star(spark, sf001)
-    over_views = read_warehouse_sql(spark, wh.WAREHOUSE_QUERY, star=star)
-    assert over_views.count() > 0
-    url = "jdbc:derby:memory:tillcast_test;create=true"
-    dims = star.dim_store.select("store_id", "store_name")
-    dims.write.mode("overwrite").jdbc(url, "dim_store_copy", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    back = read_warehouse_sql(spark, 'SELECT "store_id", "store_name" FROM dim_store_copy;', jdbc_url=url,
-                              properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    assert sorted(back.select(F.col("store_id").cast("bigint"), "store_name").collect()) == sorted(dims.collect())
+    got = read_warehouse_sql(spark, wh.UNITS_BY_COUNTRY_SQL, star=star)
+    lines = star.fact_sales.dropDuplicates(["line_id"]).join(star.dim_store, "store_id").join(
+        star.dim_date.where("full_date is not null"), "date_id")
+    assert got.agg(F.sum("n_lines")).first()[0] == lines.count()
+    assert got.agg(F.sum("units_sold")).first()[0] == lines.agg(F.sum("units_sold")).first()[0]

@@ -28,13 +28,3 @@ def grouped(x: Column, decimals: int) -> Column:
     double, so 0.125 (stored just above 1/8? no: exactly 1/8) keeps ties to even.
     """
     return F.format_number(x, decimals)
-
-
-def euros(x: Column) -> Column:
-    """'€' followed by the whole-euro amount with grouped thousands; a minus follows '€'."""
-    return F.concat(F.lit("€"), F.format_number(x, 0))
-
-
-def percent(x: Column, decimals: int = 1) -> Column:
-    """A percentage value with ``decimals`` places and a '%' sign, without grouping."""
-    return F.concat(F.format_string(f"%.{decimals}f", x), F.lit("%"))

@@ -2,38 +2,34 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from ..session import ensure_checkpoint_dir
+
+#: ``monotonically_increasing_id`` keeps a row's place in its partition in the low bits.
+_PLACE_BITS = 33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add ``name``: the row's 1-based place when ``df`` is sorted by ``order``.
 
-    The rows are range-partitioned and sorted within partitions, the
-    partition sizes are counted (one number per partition reaches the
-    driver), and each partition numbers its rows from its offset. The sorted
-    data is checkpointed first so both passes see the same partitions.
+    The rows are range-partitioned and sorted within partitions, and each row's
+    partition number and place in it are written down with the row, so later
+    plans may move or merge partitions freely. One row count per partition
+    reaches the driver and returns as the partitions' offsets.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    sizes = ranged.groupBy(F.spark_partition_id().alias("pid")).count().collect()
-    offsets, running = {}, 0
-    for row in sorted(sizes, key=lambda r: r["pid"]):
-        offsets[row["pid"]] = running
-        running += row["count"]
-    schema = T.StructType(ranged.schema.fields + [T.StructField(name, T.IntegerType())])
-
-    def number(batches):
-        start = offsets.get(TaskContext.get().partitionId(), 0)
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf[name] = pd.Series(range(start + 1, start + 1 + len(pdf)), dtype="int32")
-            start += len(pdf)
-            yield pdf
-
-    return ranged.mapInPandas(number, schema)
+    ensure_checkpoint_dir(df.sparkSession)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+              .withColumn(name, F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright(name, _PLACE_BITS)
+    sizes = {r["part"]: r["count"] for r in placed.groupBy(part.alias("part")).count().collect()}
+    offsets, running = [], 0
+    for p in range(max(sizes, default=0) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    place = F.col(name).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), (part + 1).cast("int"))
+    return placed.withColumn(name, (offset + place + 1).cast("int"))

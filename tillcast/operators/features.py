@@ -52,12 +52,17 @@ def _costed_store_lines(star: Star) -> DataFrame:
                 "profit": F.col("units_sold") * (F.col("price") - F.col("cost"))}))
 
 
-def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+#: Base-2 logarithm of a distinct-count sketch's slots. Up to a few thousand values the count is
+#: all but exact; beyond, its standard error is under 1%.
+SKETCH_SLOTS = 14
+
+
+def store_sales_features(star: Star, approximate: bool = False) -> DataFrame:
     """Ten sales measures per store over lines with known price and cost.
 
     With ``approximate`` the receipt, product and day counts are HyperLogLog
-    estimates (relative error ``rsd``), which removes three exact distinct
-    aggregations; the category count stays exact.
+    estimates, which removes three exact distinct aggregations; the category
+    count stays exact.
     """
     lines = _costed_store_lines(star)
     # Exact distinct counts all go through Spark's distinct rewrite (one
@@ -66,9 +71,9 @@ def store_sales_features(star: Star, approximate: bool = False, rsd: float = 0.0
     # path, which falls back to sorting once a task holds many stores.
     categories = F.count_distinct("category")
     if approximate:
-        receipts = F.approx_count_distinct("receipt", rsd)
-        products = F.approx_count_distinct("product_id", rsd)
-        days = F.approx_count_distinct("full_date", rsd)
+        receipts, products, days = [
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_SLOTS)), F.lit(0))
+            for c in (F.col("receipt"), F.col("product_id"), F.unix_date("full_date"))]
     else:
         receipts = F.count_distinct("receipt")
         products = F.count_distinct("product_id")

@@ -55,6 +55,7 @@ class Run:
     passes: int = 0
     converged: bool = False
     inertia: float | None = None
+    empty: int = 0
 
     @property
     def assigning(self) -> np.ndarray:
@@ -70,9 +71,9 @@ _PASS_SCHEMA = T.StructType([
     T.StructField("run", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
     T.StructField("pos", T.IntegerType()), T.StructField("v", T.DoubleType())])
 
-# Special positions of a pass row: the count, the sum of squared distances to
-# the assigning centre and the number of changed assignments; 0..d-1 are sums.
-_N, _SQ, _CHANGED = -3, -2, -1
+# Special positions of a pass row: the count and the sum of squared distances to
+# the assigning centre; 0..d-1 are sums.
+_N, _SQ = -2, -1
 
 
 def _seed_step(points: DataFrame, runs: list[Run], step: int, seed: int) -> dict[int, np.ndarray]:
@@ -101,44 +102,20 @@ def _seed_step(points: DataFrame, runs: list[Run], step: int, seed: int) -> dict
         rows = [(run, k, i, z) for run, (k, i, z) in best.items()]
         yield pd.DataFrame(rows, columns=["run", "key", "store_id", "z"])
 
-    candidates = points.mapInPandas(draw, _SEED_SCHEMA)
-    if candidates.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS:
-        best: dict[int, tuple] = {}
-        for r in candidates.collect():
-            cand = (r["key"], r["store_id"], r["z"])
-            if r["run"] not in best or cand[:2] < best[r["run"]][:2]:
-                best[r["run"]] = cand
-        return {run: np.asarray(c[2], dtype=float) for run, c in best.items()}
-    won = (candidates.groupBy("run").agg(F.min(F.struct("key", "store_id", "z")).alias("w"))
+    won = (points.mapInPandas(draw, _SEED_SCHEMA)
+           .groupBy("run").agg(F.min(F.struct("key", "store_id", "z")).alias("w"))
            .select("run", "w.z").collect())
     return {r["run"]: np.asarray(r["z"], dtype=float) for r in won}
 
 
-# Up to this many input partitions, per-partition partial results (each at
-# most runs x k x (d + 3) numbers) are added up on the driver instead of
-# through a shuffle; beyond it, Spark aggregates them.
-DIRECT_REDUCE_PARTITIONS = 64
-
-
-def _summed(partials: DataFrame, keys: list[str], value: str) -> list:
-    """Sum ``value`` by ``keys`` over the partial rows of every partition."""
-    if partials.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS:
-        totals: dict[tuple, float] = {}
-        for r in partials.collect():
-            k = tuple(r[c] for c in keys)
-            totals[k] = totals.get(k, 0.0) + r[value]
-        return [dict(zip(keys, k), **{value: v}) for k, v in totals.items()]
-    return [r.asDict() for r in partials.groupBy(*keys).agg(F.sum(value).alias(value)).collect()]
-
-
 def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict]:
-    """One assignment pass for the active runs: per-cluster counts, sums and changes.
+    """One assignment pass for the active runs: per-cluster counts and sums.
 
     Each partition emits one long row per (run, cluster, position); a single
-    aggregation adds the partitions up, and its result (runs x k x (d + 3)
+    aggregation adds the partitions up, and its result (runs x k x (d + 2)
     numbers) is all that reaches the driver.
     """
-    active = [(r.run, r.centers, r.prev) for r in runs]
+    active = [(r.run, r.centers) for r in runs]
 
     def assign(batches):
         for pdf in batches:
@@ -147,38 +124,33 @@ def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict]:
             X = _matrix(pdf)
             d = X.shape[1]
             frames = []
-            for run, centers, prev in active:
+            for run, centers in active:
                 d2 = sq_distances(X, centers)
                 lab = d2.argmin(axis=1)
-                changed = 0
-                if prev is not None:
-                    changed = int(np.sum(sq_distances(X, prev).argmin(axis=1) != lab))
                 k = centers.shape[0]
                 near = d2[np.arange(len(lab)), lab]
                 sums = np.zeros((k, d))
                 np.add.at(sums, lab, X)
                 block = np.column_stack([np.bincount(lab, minlength=k).astype(float),
-                                         np.bincount(lab, weights=near, minlength=k),
-                                         np.r_[float(changed), np.zeros(k - 1)], sums])
+                                         np.bincount(lab, weights=near, minlength=k), sums])
                 frames.append(pd.DataFrame({
                     "run": np.int32(run),
-                    "cluster": np.repeat(np.arange(k, dtype=np.int32), d + 3),
-                    "pos": np.tile(np.arange(-3, d, dtype=np.int32), k),
+                    "cluster": np.repeat(np.arange(k, dtype=np.int32), d + 2),
+                    "pos": np.tile(np.arange(-2, d, dtype=np.int32), k),
                     "v": block.reshape(-1)}))
             if frames:
                 yield pd.concat(frames, ignore_index=True)
 
-    rows = _summed(points.mapInPandas(assign, _PASS_SCHEMA), ["run", "cluster", "pos"], "v")
+    rows = (points.mapInPandas(assign, _PASS_SCHEMA)
+            .groupBy("run", "cluster", "pos").agg(F.sum("v").alias("v")).collect())
     result: dict[int, dict] = {}
     for r in rows:
-        e = result.setdefault(r["run"], {"n": {}, "sq": 0.0, "changed": 0, "s": {}})
+        e = result.setdefault(r["run"], {"n": {}, "sq": 0.0, "s": {}})
         pos, v, c = r["pos"], r["v"], r["cluster"]
         if pos == _N:
             e["n"][c] = int(round(v))
         elif pos == _SQ:
             e["sq"] += v
-        elif pos == _CHANGED:
-            e["changed"] += int(round(v))
         else:
             e["s"].setdefault(c, {})[pos] = v
     return result
@@ -210,10 +182,6 @@ def run_kmeans(points: DataFrame, runs: list[Run], seed: int | None, max_iter: i
         for r in live:
             st = stats[r.run]
             r.passes += 1
-            if r.prev is not None and st["changed"] == 0:
-                r.converged = True
-                r.inertia = st["sq"]
-                continue
             new = r.centers.copy()
             d = r.centers.shape[1]
             for c, n in st["n"].items():
@@ -222,6 +190,12 @@ def run_kmeans(points: DataFrame, runs: list[Run], seed: int | None, max_iter: i
                     for pos, v in st["s"][c].items():
                         vec[pos] = v
                     new[c] = vec / n
+            r.empty = sum(st["n"].get(c, 0) == 0 for c in range(len(new)))
+            # Unchanged assignments give the means that they came from, up to rounding.
+            if r.prev is not None and np.allclose(new, r.centers, rtol=1e-10, atol=1e-12):
+                r.converged = True
+                r.inertia = st["sq"]
+                continue
             if r.passes >= max_iter:
                 r.inertia = _inertia_about_means(st, r.centers, new)
                 r.prev, r.centers = r.centers, new
@@ -302,7 +276,10 @@ def kmeans_sweep(points: DataFrame, ks: list[int], n_init: int = 10, seed: int =
     run_kmeans(points, runs, seed, max_iter)
     best: dict[int, Run] = {}
     for r in runs:
-        if r.k not in best or r.inertia < best[r.k].inertia - 1e-12 * max(1.0, abs(best[r.k].inertia)):
+        # A run that lost a cluster counts only if every run did.
+        b = best.get(r.k)
+        if b is None or r.empty < b.empty or (
+                r.empty == b.empty and r.inertia < b.inertia - 1e-12 * max(1.0, abs(b.inertia))):
             best[r.k] = r
     assigning = {k: r.assigning for k, r in best.items()}
     means = {k: r.centers for k, r in best.items()}

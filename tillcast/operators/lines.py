@@ -117,17 +117,6 @@ def validate_lines(star: Star) -> DataFrame:
                          "date_id", "store_id", "product_id", "receipt", "units_sold", "loaded_at")
 
 
-def quarantine_lines(star: Star) -> DataFrame:
-    """The lines failing at least one check, with the first failing rule."""
-    return validate_lines(star).where(F.col("reason").isNotNull())
-
-
-def clean_lines(star: Star) -> DataFrame:
-    """The lines passing every check, with the seven fact columns."""
-    return (validate_lines(star).where(F.col("reason").isNull())
-            .select("line_id", "date_id", "store_id", "product_id", "receipt", "units_sold", "loaded_at"))
-
-
 def product_flag_conflicts(dim_product: DataFrame) -> DataFrame:
     """Products whose missing-value flags are NULL or contradict the stored value."""
     def problems(field: str, flag: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even
+from ..functions.ordering import with_position
 
 PROFILE_METRICS = ["revenue_per_day", "units_per_day", "avg_basket_size", "avg_basket_value",
                    "profit_margin", "total_stock", "n_products_sold"]
@@ -65,33 +66,54 @@ def cluster_category_mix(clustered: DataFrame) -> DataFrame:
     return shares.groupBy("cluster", "category").agg(F.avg("share").alias("mean_share"))
 
 
+#: Ranks that the estimated quartiles are read from: this many equal steps from 0 to 1.
+RANK_STEPS = 1000
+
+
+def _interpolated(value_at, n, p: float):
+    """Quantile ``p`` of n sorted values between the two whose 0-based ranks enclose p * (n - 1)."""
+    place = F.lit(p) * (n - 1)
+    low = value_at(F.floor(place))
+    return low + (place - F.floor(place)) * (value_at(F.ceil(place)) - low)
+
+
 def _quartiles(values: DataFrame, approximate: bool) -> DataFrame:
-    if not approximate:
-        q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        return values.groupBy("cluster", "metric").agg(F.count(F.lit(1)).alias("n_stores"),
-                                                       q.alias("_q"))
-    # Large groups get a quantile sketch; small ones stay exact, where a sketch's
-    # rank error would exceed the tolerance.
-    sizes = values.groupBy("cluster", "metric").agg(F.count(F.lit(1)).alias("n_stores"))
-    tagged = values.join(sizes, ["cluster", "metric"])
-    small = tagged.where(F.col("n_stores") <= 10000)
-    large = tagged.where(F.col("n_stores") > 10000)
-    exact = small.groupBy("cluster", "metric").agg(
-        F.first("n_stores").alias("n_stores"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    sketch = large.groupBy("cluster", "metric").agg(
-        F.first("n_stores").alias("n_stores"),
-        F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000)
-        .cast("array<double>").alias("_q"))
-    return exact.unionByName(sketch)
+    """q1, median and q3 per (cluster, metric), with the number of stores.
+
+    Exact quartiles come from the global order of all values: ranks are positions less the first
+    position of the group, so no task holds a whole cluster. Estimated ones come from one quantile
+    sketch per group, read at ``RANK_STEPS`` even ranks; up to that many stores each rank is exact.
+    """
+    keys = ["cluster", "metric"]
+    stores = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_stores"), F.count("value").alias("n"))
+    if approximate:
+        ranks = F.array(*[F.lit(i / RANK_STEPS) for i in range(RANK_STEPS + 1)])
+        sketch = values.groupBy(*keys).agg(F.percentile_approx("value", ranks, 20 * RANK_STEPS).alias("at"))
+
+        def value_at(rank):
+            step = F.round((rank + 0.5) / F.col("n") * RANK_STEPS).cast("int")
+            return F.element_at("at", step + 1)
+
+        return stores.join(sketch, keys).select(*keys, "n_stores", *[
+            _interpolated(value_at, F.col("n"), p).alias(name)
+            for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    order = [F.col("cluster"), F.col("metric"), F.col("value")]
+    ranked = with_position(values.where("value is not null").select(*keys, "value"), order)
+    firsts = ranked.groupBy(*keys).agg(F.min("position").alias("first"))
+    placed = ranked.join(stores.join(firsts, keys), keys).withColumn("rank", F.col("position") - F.col("first"))
+
+    def value_at(rank):
+        return F.max(F.when(F.col("rank") == rank, F.col("value")))
+
+    return placed.groupBy(*keys, "n_stores", "n").agg(*[
+        _interpolated(value_at, F.col("n"), p).alias(name)
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]).drop("n")
 
 
 def cluster_box_stats(clustered: DataFrame, approximate: bool = False) -> DataFrame:
     """Quartiles (linear interpolation), whiskers and outlier counts per (cluster, metric)."""
     values = unpivot(clustered, ["store_id", "cluster"], BOX_METRICS)
-    q = _quartiles(values, approximate).select(
-        "cluster", "metric", "n_stores", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+    q = _quartiles(values, approximate)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = values.join(q, ["cluster", "metric"])
     lo_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
@@ -111,9 +133,7 @@ def cluster_box_stats(clustered: DataFrame, approximate: bool = False) -> DataFr
 def cluster_outliers(clustered: DataFrame) -> DataFrame:
     """Stores beyond their cluster's 1.5-IQR fences, per metric and side."""
     values = unpivot(clustered, ["store_id", "cluster"], BOX_METRICS)
-    q = values.groupBy("cluster", "metric").agg(
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    q = q.select("cluster", "metric", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    q = _quartiles(values, approximate=False)
     j = values.join(q, ["cluster", "metric"])
     iqr = F.col("q3") - F.col("q1")
     side = (F.when(F.col("value") < F.col("q1") - F.lit(1.5) * iqr, F.lit("low"))

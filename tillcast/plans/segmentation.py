@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import with_position
+from ..functions.timeutil import utc_date
 from ..operators import features as feat
 from ..operators import kmeans as km
 from ..operators import pca as pc
@@ -76,20 +77,15 @@ def _ckpt(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-POINTS_PER_PARTITION = 50_000
-
-
 def scaled_features(star: Star) -> tuple[DataFrame, DataFrame]:
     """The store feature table and its z vectors, both checkpointed.
 
-    The vectors are re-read by every k-means pass, so they are coalesced to
-    about ``POINTS_PER_PARTITION`` stores per partition: enough tasks for
-    many stores, without empty tasks for a few.
+    The vectors are re-read by every k-means pass, so they get as many
+    partitions as the session has cores.
     """
     features = _ckpt(feat.store_features(star))
     z = _ckpt(standardize(feat.feature_matrix(features)))
-    parts = max(1, -(-z.count() // POINTS_PER_PARTITION))
-    return features, z.coalesce(parts)
+    return features, z.coalesce(z.sparkSession.sparkContext.defaultParallelism)
 
 
 def candidate_ks(n: int, max_k: int = MAX_K) -> list[int]:
@@ -143,7 +139,8 @@ def kmeans_assign(spark, root, k: int = 3):
     """Best-of-10 k-means labels and distances for a given k."""
     _, z = scaled_features(load_star(spark, root))
     n = z.count()
-    k = max(2, min(k, n - 1))
+    if not 2 <= k < n:
+        raise ValueError(f"k is {k}; it must be from 2 to {n - 1}, one less than the number of stores")
     labels, _, _ = km.kmeans_sweep(z, [k], N_INIT, SEED)
     return labels.select("store_id", "cluster", "distance")
 
@@ -162,8 +159,8 @@ def store_silhouette(spark, root):
 
 
 def approx_silhouette(spark, root):
-    """Mean silhouette estimated from a bounded sample of stores."""
-    seg = _segment(spark, root)
+    """Mean silhouette estimated from a sample of stores; k is chosen by estimates too."""
+    seg = _segment(spark, root, approximate=True)
     labelled = seg.labels.select("store_id", F.array("cluster").alias("labels"))
     est = silhouette_estimate(seg.z, labelled)
     return est.groupBy().agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n_scored"))
@@ -300,15 +297,17 @@ SNAPSHOT_LAG_DAYS = 365
 
 
 def snapshot(star: Star, cutoff) -> Star:
-    """The star as it stood at the end of ``cutoff``: lines of days up to it, counts taken by it.
+    """The sales as they stood at the end of ``cutoff``: lines of days up to it that had been loaded.
 
-    Lines whose day is unknown cannot be placed in time and are left out;
-    the dimensions are kept whole.
+    Lines whose day is unknown cannot be placed in time and are left out, as are lines
+    loaded later; the dimensions are kept whole. Stock counts exist for recent days only,
+    so they are left out of every snapshot: all of them have the same features.
     """
     days = star.dim_date.where(F.col("full_date") <= F.lit(cutoff)).select("date_id")
+    known = star.fact_sales.where(utc_date(F.col("loaded_at")) <= F.lit(cutoff))
     return Star(
-        fact_sales=star.fact_sales.join(days, "date_id", "left_semi"),
-        fact_inventory=star.fact_inventory.where(F.to_date("counted_at") <= F.lit(cutoff)),
+        fact_sales=known.join(days, "date_id", "left_semi"),
+        fact_inventory=star.fact_inventory.where(F.lit(False)),
         dim_store=star.dim_store, dim_product=star.dim_product, dim_date=star.dim_date)
 
 
@@ -347,5 +346,5 @@ def cluster_transitions(spark, root, lag_days: int = SNAPSHOT_LAG_DAYS):
     star = load_star(spark, root)
     cutoff = last_sales_day(star) - dt.timedelta(days=lag_days)
     earlier = segment(snapshot(star, cutoff))
-    later = segment(star)
+    later = segment(snapshot(star, dt.date.max))
     return transitions_frame(earlier, later, cutoff)

@@ -27,20 +27,18 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return load_summary(load_star(spark, root))
 
 
-# A query over the warehouse views, as the forecasting job's first read issues it.
-WAREHOUSE_QUERY = """
-SELECT d.full_date AS ds, SUM(f.units_sold) AS units_sold,
-       SUM(f.units_sold * p.price) AS revenue
-FROM fact_sales f
-JOIN dim_date d ON d.date_id = f.date_id
-JOIN dim_product p ON p.product_id = f.product_id
-WHERE p.is_price_missing = FALSE
-GROUP BY d.full_date
-ORDER BY d.full_date;
+#: Monthly units by country. Replayed lines are equal in every column, so DISTINCT leaves one of each.
+UNITS_BY_COUNTRY_SQL = """
+WITH sale AS (SELECT DISTINCT line_id, date_id, store_id, units_sold FROM fact_sales)
+SELECT coalesce(country, 'unknown') AS country, year(full_date) AS year, month(full_date) AS month,
+       count(*) AS n_lines, sum(units_sold) AS units_sold
+FROM sale INNER JOIN dim_store USING (store_id) INNER JOIN dim_date USING (date_id)
+WHERE full_date IS NOT NULL
+GROUP BY 1, 2, 3
 """
 
 
-def read_warehouse_sql(spark: SparkSession, root: str, query: str = WAREHOUSE_QUERY) -> DataFrame:
+def read_warehouse_sql(spark: SparkSession, root: str, query: str = UNITS_BY_COUNTRY_SQL) -> DataFrame:
     """Run a SQL query over the warehouse tables and return its rows."""
     return run_sql(spark, query, star=load_star(spark, root))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +13,7 @@ from pyspark.sql import SparkSession
 def build_session(master: str = "local[*]", app_name: str = "tillcast",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI."""
-    return (
+    session = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -24,6 +26,20 @@ def build_session(master: str = "local[*]", app_name: str = "tillcast",
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+    ship_package(session)
+    return session
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, which then need no installation of it.
+
+    Sessions built elsewhere call this once before they run a job. A second call does nothing.
+    """
+    package = Path(__file__).resolve().parent
+    context = spark.sparkContext
+    if not any(f.endswith(f"/{package.name}.zip") for f in context.listFiles):
+        archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-package-")) / package.name
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,11 +71,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -69,4 +80,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "checkpoint_root", "work_folder", "ensure_checkpoint_dir",
-           "local_path", "path_exists"]
+           "path_exists", "ship_package"]

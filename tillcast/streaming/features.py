@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import lines as ln
 from ..operators.features import MONEY, SALES_FEATURE_COLUMNS, STORE_ATTRIBUTES
 from ..sources.star import Star
-from .lines import DerivedTable, LineStore, read_table
+from .lines import DerivedTable, LineStore, apply_lines, read_table
 
 
 def _costed_store_lines(star: Star, lines: DataFrame) -> DataFrame:
@@ -73,3 +73,15 @@ def refresh_features(spark: SparkSession, star: Star, store: LineStore) -> DataF
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
                             for c in ["total_receipts", "n_products_sold", "n_categories_sold"]}) \
         .select(*SALES_FEATURE_COLUMNS)
+
+
+def merge_and_refresh(spark: SparkSession, star: Star, store: LineStore, load: DataFrame, version: int) -> DataFrame:
+    """Merge one load, write the feature table anew as this version, and return it.
+
+    Readers of an earlier version are not disturbed. The store must maintain the
+    ``partial_tables``.
+    """
+    apply_lines(spark, store, load)
+    path = store.table_path(f"store_features/{version:06d}")
+    refresh_features(spark, star, store).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import utc_midnight_micros
-from ..operators import features as feat
 from ..operators import lines as ln
 from ..operators import series as ser
 from ..sources.star import Star
-from .lines import DerivedTable, LineStore, apply_lines, read_table, run_stream
+from .lines import DerivedTable, LineStore, apply_lines, read_table
 
 ON_TIME_DAYS = 7
 
@@ -70,18 +69,6 @@ def final(spark: SparkSession, store: LineStore, name: str, columns: list[str])
     return read_table(spark, store, name).select(*columns)
 
 
-def stream_into(spark: SparkSession, star: Star, root: str, landing: str, tables: list[DerivedTable],
-                max_files_per_trigger: int = 1) -> LineStore:
-    store = LineStore(root=root, derived=tables)
-    run_stream(spark, store, landing, f"{root}/_checkpoint", max_files_per_trigger)
-    return store
-
-
 def merge_load(spark: SparkSession, store: LineStore, load: DataFrame) -> int:
     """Merge one nightly load into the store's tables by key; re-applying it changes nothing."""
     return apply_lines(spark, store, load)
-
-
-def incremental_store_features(spark: SparkSession, star: Star, store: LineStore) -> DataFrame:
-    """Store sales features over every line stored so far (the stores' current rows)."""
-    return feat.store_sales_features(_star_with(star, store.read_lines(spark)))
