@@ -154,3 +154,22 @@ def formatted_summary(profile: DataFrame) -> DataFrame:
         F.format_number(F.col("units_per_day"), 1).alias("units_text"),
         F.concat(F.regexp_replace(F.format_number(F.col("profit_margin"), 1), ",", ""), F.lit("%"))
         .alias("margin_text"))
+
+
+def chart_data(clustered: DataFrame) -> DataFrame:
+    """The numbers of the profile, category-mix and box charts in one labelled table.
+
+    (chart, item, statistic, cluster, label, value, value_text).
+    """
+    profile = normalize_profile(cluster_profile(clustered)).select(
+        F.lit("profile").alias("chart"), F.col("metric").alias("item"), F.lit("normalized").alias("statistic"),
+        "cluster", F.col("metric").alias("label"), F.col("normalized").alias("value"),
+        F.lit(None).cast("string").alias("value_text"))
+    mix = cluster_category_mix(clustered).select(
+        F.lit("category_mix"), "category", F.lit("mean_share"), "cluster", "category", "mean_share",
+        F.format_string("%.1f%%", F.col("mean_share") * 100))
+    box = cluster_box_stats(clustered).unpivot(
+        ["cluster", "metric"], ["whisker_low", "q1", "median", "q3", "whisker_high"], "statistic", "value")
+    box = box.select(F.lit("box"), "metric", "statistic", "cluster", F.initcap(F.translate("metric", "_", " ")),
+                     "value", F.lit(None).cast("string"))
+    return profile.unionAll(mix).unionAll(box)

@@ -68,7 +68,11 @@ def category_series(star: Star) -> DataFrame:
 
 def store_series(star: Star) -> DataFrame:
     """Each known store's daily units, as (store_id, ds, y)."""
-    return store_day_sales(star).select("store_id", "ds", F.col("units_sold").alias("y"))
+    lines = dedupe_lines(star.fact_sales).select("line_id", "date_id", "store_id", "units_sold")
+    return (lines.join(star.dim_store.select("store_id"), "store_id", "inner")
+            .join(known_days(star.dim_date), "date_id", "inner")
+            .groupBy("store_id", F.col("full_date").alias("ds"))
+            .agg(F.sum("units_sold").cast("bigint").alias("y")))
 
 
 def store_category_series(star: Star) -> DataFrame:

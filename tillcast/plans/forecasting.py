@@ -107,9 +107,28 @@ def forecast_components(spark: SparkSession, root: str) -> DataFrame:
     return pred.where(F.col("measure") == "units").select("ds", "trend", "weekly", "yearly")
 
 
+def seasonal_profile_frame(daily: DataFrame) -> DataFrame:
+    """Weekly effect by weekday and yearly effect by day of 2017 of the units model.
+
+    (component, position, effect); ``daily`` is the series of ``daily_sales``.
+    """
+    year = daily.sparkSession.range(365).select(
+        F.lit("units").alias("measure"), F.date_add(F.lit("2017-01-01").cast("date"), F.col("id").cast("int")).alias("ds"))
+    fit = overall_fit(daily.select("ds", "units_sold", F.lit(None).cast("double").alias("revenue")))
+    terms = fc.forecast_predict(year, fit, ["measure"], components=True)
+    weekly = terms.where("ds between '2017-01-02' and '2017-01-08'").select(
+        F.lit("weekly").alias("component"), (F.weekday("ds") + 1).alias("position"), F.col("weekly").alias("effect"))
+    return weekly.unionAll(terms.select(F.lit("yearly"), F.dayofyear("ds"), "yearly"))
+
+
+def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The average week and the average year of total units."""
+    return seasonal_profile_frame(ser.daily_sales(load_star(spark, root)))
+
+
 def fitted_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Actuals beside the fitted values and band, per measure and date."""
-    daily = ser.daily_sales(load_star(spark, root))
+    daily = _checkpointed(spark, ser.daily_sales(load_star(spark, root)))
     pred = overall_predictions(daily)
     actual = measure_panel(daily)
     j = pred.join(actual, ["measure", "ds"], "left")

@@ -254,6 +254,11 @@ def approx_cluster_box_stats(spark, root):
     return rp.cluster_box_stats(_segment(spark, root).clustered(), approximate=True)
 
 
+def segmentation_chart_data(spark, root):
+    """What a dashboard needs to draw the segmentation's charts."""
+    return rp.chart_data(_ckpt(_segment(spark, root).clustered()))
+
+
 def cluster_outliers(spark, root):
     return rp.cluster_outliers(_segment(spark, root).clustered())
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators import lines as ln
+from ..operators import reporting as rep
 from ..operators import series as ser
 from ..session import work_folder
 from ..sources.star import Star, load_star, load_summary
@@ -100,6 +101,21 @@ def latest_inventory(spark, root):
     return ln.latest_inventory(load_star(spark, root).fact_inventory)
 
 
+def sales_cube(spark, root):
+    """Monthly sales with every subtotal of geography and category."""
+    return rep.sales_cube(load_star(spark, root))
+
+
+def like_for_like_growth(spark, root):
+    """Year-on-year growth per month over stores that traded in both years."""
+    return rep.like_for_like_growth(ser.store_day_sales(load_star(spark, root)))
+
+
+def basket_pairs(spark, root):
+    """Products bought together, with how much more often than by chance."""
+    return rep.basket_pairs(load_star(spark, root))
+
+
 def daily_sales(spark, root):
     return ser.daily_sales(load_star(spark, root))
 
