@@ -22,7 +22,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     train = made_up(200, 1) + [(None, None, "en"), (1, "x", None), (2, "", "de")]
     trees = language_id.fit(spark.createDataFrame(train, "doc_id long, text string, lang string"))
     assert trees.languages == ("de", "en", "fr")
-    odd = [(900, None, "und"), (901, "", "und"), (902, "12 %% --", "und"), (903, "the house " * 200_000, "en")]
+    odd = [(900, None, "und"), (901, "", "und"), (902, "12 ½² %% --", "und"), (903, "the house " * 200_000, "en")]
     tests = spark.createDataFrame(made_up(200, 2) + odd, "doc_id long, text string, lang string")
     got = tests.select("lang", language_id.language(F.col("text"), trees).alias("l")).collect()
     assert len(got) == 204 and all(0 <= r.l.score <= 1 for r in got)

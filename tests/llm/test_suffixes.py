@@ -57,7 +57,7 @@ def test_long_text_rows_without_id_and_empty_table(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "STRETCH", 500)
     text = "".join(random.Random(5).choice("abcdefgh ") for _ in range(2600))
     found = [int(r) for z in suffixes.zones(text.encode(), LENGTH) for r in z[2]]
-    assert sum(r % suffixes._RUN + 1 for r in found) == len(text) - LENGTH + 1
+    assert sum((r & suffixes._LOW) + 1 for r in found) == len(text) - LENGTH + 1
     docs = spark.createDataFrame([(None, text), (None, text), (3, text), (5, text)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_removed) for r in suffixes.remove_repeated(docs).collect())
     assert got == [(0, 0), (0, 0), (3, 2600), (5, 2600)]

@@ -8,7 +8,6 @@ so each text has an exact code length under each language, and the shortest wins
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from tillcast.llm.common import column
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts start as if after a line break.
 START = b"\n\n"
 #: Longer texts are scored in stretches of so many bytes.
@@ -129,7 +127,7 @@ def language(text: Column, trees: ContextTrees) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for i, t in enumerate(texts if trees.languages else []):
-            if t and LETTER.search(t):
+            if t and any(map(str.isalpha, t)):
                 bits = trees.length(prepared(t))
                 best = int(bits.argmin())
                 lang[i] = trees.languages[best]

@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tillcast.llm.common import column, split_by_ids
 from tillcast.llm.rolling import Rolling, covered, mixed
@@ -29,8 +30,10 @@ ANCHOR_BYTES = 64
 #: A long text is cut into so many windows at a time; positions below fit into 24 bits.
 STRETCH = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
-#: A run of windows is one number: its first start times this, plus the further starts.
-_RUN = 1 << 24
+#: A run of windows is one number: its first start, the way from there to the anchor, and the
+#: number of further starts, the last two in so many bits each.
+_BITS = 12
+_LOW = (1 << _BITS) - 1
 _BYTE_HASH = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
@@ -60,7 +63,8 @@ def zones(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np
         first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         last = np.append(first[1:], len(anchor)) - 1
         whole = rolling.stretches(first, last + length) ^ mixed((last - first + 1).astype(np.uint64))
-        yield grams[anchor[first]], whole, (begin + first) * _RUN + (last - first)
+        at = anchor[first]
+        yield grams[at], whole, (begin + first) << 2 * _BITS | (at - first) << _BITS | (last - first)
 
 
 def _zones(length: int):
@@ -86,16 +90,30 @@ def _zones(length: int):
     return find
 
 
+def _pieces(text: bytes, run: int, length: int) -> Iterator[tuple[int, int, bytes]]:
+    """The bytes of a zone's windows in up to two parts: (key, first start, bytes).
+
+    Very many texts may share an anchor, such as a common line, and yet no window. So the key that
+    brings equal windows together has half of the rest of a window, too: what precedes the anchor
+    for windows that reach far back, and what follows it for the others.
+    """
+    first, half = run >> 2 * _BITS, (length - ANCHOR_BYTES) // 2
+    at, last = first + (run >> _BITS & _LOW), first + (run & _LOW)
+    for a, b, common in ((first, min(last, at - half), text[max(0, at - half):at + ANCHOR_BYTES]),
+                         (max(first, at - half + 1), last, text[at:at + length - half])):
+        if a <= b:
+            yield xxh3_64_intdigest(common) - (1 << 63), a, text[a:b + length]
+
+
 def _zone_bytes(length: int):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
-                starts = [a["run"] // _RUN for a in asked]
-                ends = [s + a["run"] % _RUN + length for s, a in zip(starts, asked)]
+                keys, starts, parts = zip(*(p for run in asked for p in _pieces(text, run, length)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([a["anchor"] for a in asked], pa.int64()), pa.array([doc] * len(asked), pa.int64()),
-                     pa.array(starts, pa.int64()), pa.array([text[s:e] for s, e in zip(starts, ends)], pa.binary())],
-                    names=["anchor", "doc", "start", "bytes"])
+                    [pa.array(keys, pa.int64()), pa.array([doc] * len(keys), pa.int64()),
+                     pa.array(starts, pa.int64()), pa.array(parts, pa.binary())],
+                    names=["common", "doc", "start", "bytes"])
     return fetch
 
 
@@ -150,9 +168,10 @@ def _matches(length: int):
             doc, start = np.concatenate(docs)[hit], np.concatenate(starts)[hit]
             order = np.lexsort((start, doc))
             doc, start = doc[order], start[order]
-            new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)])[:len(doc)])
+            new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+                                                 | (start[1:] >> _BITS > start[:-1] >> _BITS)])[:len(doc)])
             last = np.append(new[1:], len(doc))[:len(new)] - 1
-            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(start[new] * _RUN + start[last] - start[new])],
+            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(start[new] << 2 * _BITS | start[last] - start[new])],
                                              names=["doc", "run"])
     return scan
 
@@ -162,8 +181,8 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
 
     ``docs`` has (doc long, text binary) without nulls.
     """
-    if length < 2 * ANCHOR_BYTES:
-        raise ValueError(f"length must be {2 * ANCHOR_BYTES} or more")
+    if not 2 * ANCHOR_BYTES <= length <= _LOW:
+        raise ValueError(f"length must be from {2 * ANCHOR_BYTES} to {_LOW}")
     ensure_checkpoint_dir(docs.sparkSession)
     found = docs.mapInArrow(_zones(length), "anchor long, whole long, doc long, run long, repeated boolean")
     here, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
@@ -171,12 +190,12 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
         "repeated": F.col("repeated") | (F.count("*").over(same) > 1),
         "turn": F.row_number().over(same.orderBy("doc", "run"))}).withColumn(
         "several", F.min("whole").over(here) != F.max("whole").over(here))
-    judged = judged.select("anchor", "doc", "run", "repeated", (F.col("several") & (F.col("turn") == 1)).alias("asked"))
+    judged = judged.select("doc", "run", "repeated", (F.col("several") & (F.col("turn") == 1)).alias("asked"))
     judged = judged.where("repeated or asked").checkpoint()
-    asked = judged.where("asked").groupBy("doc").agg(F.collect_list(F.struct("anchor", "run")).alias("asked"))
+    asked = judged.where("asked").groupBy("doc").agg(F.collect_list("run").alias("asked"))
     pieces = split_by_ids(docs, asked, "doc")[0].join(asked, "doc").select("doc", "text", "asked").mapInArrow(
-        _zone_bytes(length), "anchor long, doc long, start long, bytes binary")
-    matched = pieces.repartition("anchor").mapInArrow(_matches(length), "doc long, run long")
+        _zone_bytes(length), "common long, doc long, start long, bytes binary")
+    matched = pieces.repartition("common").mapInArrow(_matches(length), "doc long, run long")
     return judged.where("repeated").select("doc", "run").unionAll(matched)
 
 
@@ -203,8 +222,9 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
             if runs is None or not len(runs):
                 out.append((len(text), 0, 0, text))
                 continue
-            first, more = np.divmod(np.asarray(runs, np.int64), _RUN)
-            mask = covered(len(text), first, first + more + length)
+            runs = np.asarray(runs, np.int64)
+            first = runs >> 2 * _BITS
+            mask = covered(len(text), first, first + (runs & _LOW) + length)
             spans = int(mask[0]) + int((mask[1:] & ~mask[:-1]).sum())
             out.append((len(text), int(mask.sum()), spans, np.frombuffer(text, np.uint8)[~mask].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
