@@ -10,8 +10,8 @@ partition, so tokens are never shuffled.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,35 +33,57 @@ class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, filled batch by batch.
 
     For tokenizers that drop white space, a text's ids are those of its words in a row, and
-    frequent words are encoded once. Small ASCII letters alone pass normalisation and
-    splitting unchanged, so such words go straight to the vocabulary.
+    frequent words are encoded once. Words of letters alone need no splitting, and a full stop or
+    comma after one is a token of its own.
     """
 
-    #: Full stops and commas after a word are tokens of their own.
-    END_OF_WORD = re.compile(rb"(?<=[a-z])(?=[.,](?:\s|$))")
-
-    def __init__(self, tokenizer_file: str, most_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, most_words: int = 300_000):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_file(tokenizer_file)
-        self.plain = Tokenizer.from_file(tokenizer_file)
-        self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = Tokenizer.from_file(tokenizer_file)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = {s: self._ids(s) for s in ".,"} | {"": b""}
         self.most_words = most_words
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        parted = [self.END_OF_WORD.sub(b" ", t if b"<|" in t else t.lower()).split() for t in texts]
-        new = set().union(*parted)
+        """The ids of whole texts."""
+        parted = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        found = [list(map(self.get, words)) for words in parted]
+        gaps = [[k for k, i in enumerate(ids) if i is None] for ids in found]
+        new = {words[k] for words, own in zip(parted, gaps) for k in own}
         if len(self) + len(new) > self.most_words:
             self.clear()
-        new = new.difference(self)
-        plain = [w for w in new if w.isalpha() and w.islower()]
-        for tokenizer, words in ((self.plain, plain), (self.full, list(new.difference(plain)))):
-            found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
-        return [b"".join(map(self.__getitem__, words)) for words in parted]
+        self._learn(new)
+        for words, ids, own in zip(parted, found, gaps):
+            for k in own:
+                ids[k] = self[words[k]]
+        return [b"".join(ids) for ids in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        plain, stems = [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            sign = text[-1] if text[-1] in self.signs else ""
+            stem = text[:-1] if sign else text
+            low = stem.lower()
+            # A final sigma is the one letter whose small form depends on its neighbours.
+            if stem.isalpha() and low.isalpha() and "\u03a3" not in stem and is_normalized("NFC", stem):
+                plain.append((word, sign))
+                stems.append(low)
+            else:
+                self[word] = self._ids(text)
+        if stems:
+            encoded = self.letters.encode(stems, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            ends = (4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(stems)))).tolist()
+            self.update((word, ids[a:b] + self.signs[sign]) for (word, sign), a, b in zip(plain, [0, *ends], ends))
 
 
 def cost(length: int, quadratic: float) -> float:
