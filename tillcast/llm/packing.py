@@ -46,11 +46,12 @@ class WordIds(dict):
         self.letters = Tokenizer.from_file(tokenizer_file)
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.signs = {s: self._ids(s) for s in ".,"} | {"": b""}
+        self.signs = dict(zip(".,", self._ids([".", ","]))) | {"": b""}
         self.most_words = most_words
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for encoded in self.full.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoded.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of whole texts."""
@@ -67,7 +68,7 @@ class WordIds(dict):
         return [b"".join(ids) for ids in found]
 
     def _learn(self, words: set[bytes]) -> None:
-        plain, stems = [], []
+        plain, stems, others = [], [], []
         for word in words:
             text = word.decode("utf-8", "replace")
             sign = text[-1] if text[-1] in self.signs else ""
@@ -78,7 +79,8 @@ class WordIds(dict):
                 plain.append((word, sign))
                 stems.append(low)
             else:
-                self[word] = self._ids(text)
+                others.append((word, text))
+        self.update(zip([w for w, _ in others], self._ids([t for _, t in others])))
         if stems:
             encoded = self.letters.encode(stems, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4").tobytes()
