@@ -267,3 +267,24 @@ def test_labels_do_not_depend_on_partitions(spark):
 def test_impossible_number_of_clusters(spark, sf001):
     with pytest.raises(ValueError):
         kmeans_assign(spark, sf001, k=50)
+
+
+def test_reports_take_stored_labels(spark, sf001, monkeypatch):
+    from tillcast.operators.features import store_features
+    from tillcast.plans import segmentation as sg
+    from tillcast.sources.star import load_star
+
+    def no_segmentation(*_, **__):
+        raise AssertionError("the labels were given")
+
+    monkeypatch.setattr(sg, "segment", no_segmentation)
+    stores = store_features(load_star(spark, sf001)).select("store_id").toPandas()["store_id"]
+    labels = spark.createDataFrame([(int(i), int(i) % 2) for i in stores], "store_id long, cluster int")
+    summary = {r["cluster"]: r["n_stores"] for r in sg.cluster_summary(spark, sf001, labels).collect()}
+    assert summary == {c: sum(int(i) % 2 == c for i in stores) for c in (0, 1)}
+    mean = {r["cluster"]: r["revenue_per_day"] for r in sg.cluster_profile(spark, sf001, labels).collect()}
+    charts = sg.segmentation_chart_data(spark, sf001, labels).toPandas()
+    assert set(charts["chart"]) == {"profile", "category_mix", "box"} and len(mean) == 2
+    assert (charts.groupby(["chart", "item", "statistic"])["cluster"].nunique() == 2).all()
+    assert set(charts[charts["item"] == "total_stock"]["label"]) == {"total_stock", "Total Stock"}
+    assert sg.cluster_daily_units(spark, sf001, labels).agg({"n_stores": "max"}).first()[0] <= len(stores)

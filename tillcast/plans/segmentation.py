@@ -130,6 +130,17 @@ def _segment(spark: SparkSession, root: str, **kw) -> Segmentation:
     return segment(load_star(spark, root), **kw)
 
 
+def _clustered(spark: SparkSession, root: str, labels: DataFrame | None) -> DataFrame:
+    """Store features with their clusters.
+
+    Reports take the clusters from ``labels`` (store_id, cluster), such as the stored result of
+    ``store_segmentation``; without them they run a segmentation of their own.
+    """
+    if labels is None:
+        return _segment(spark, root).clustered()
+    return rp.with_clusters(feat.store_features(load_star(spark, root)), labels)
+
+
 def standardize_features(spark, root):
     """Z-scored feature vectors per store."""
     return scaled_features(load_star(spark, root))[1]
@@ -226,41 +237,41 @@ def cluster_members(spark, root):
     return rp.cluster_members(_segment(spark, root).segments())
 
 
-def cluster_profile(spark, root):
-    return rp.cluster_profile(_segment(spark, root).clustered())
+def cluster_profile(spark, root, labels: DataFrame | None = None):
+    return rp.cluster_profile(_clustered(spark, root, labels))
 
 
-def normalize_profile(spark, root):
-    return rp.normalize_profile(rp.cluster_profile(_segment(spark, root).clustered()))
+def normalize_profile(spark, root, labels: DataFrame | None = None):
+    return rp.normalize_profile(rp.cluster_profile(_clustered(spark, root, labels)))
 
 
-def cluster_summary(spark, root):
-    return rp.cluster_summary(_segment(spark, root).clustered())
+def cluster_summary(spark, root, labels: DataFrame | None = None):
+    return rp.cluster_summary(_clustered(spark, root, labels))
 
 
-def formatted_cluster_summary(spark, root):
-    return rp.formatted_summary(rp.cluster_profile(_segment(spark, root).clustered()))
+def formatted_cluster_summary(spark, root, labels: DataFrame | None = None):
+    return rp.formatted_summary(rp.cluster_profile(_clustered(spark, root, labels)))
 
 
-def cluster_category_mix(spark, root):
-    return rp.cluster_category_mix(_segment(spark, root).clustered())
+def cluster_category_mix(spark, root, labels: DataFrame | None = None):
+    return rp.cluster_category_mix(_clustered(spark, root, labels))
 
 
-def cluster_box_stats(spark, root):
-    return rp.cluster_box_stats(_segment(spark, root).clustered())
+def cluster_box_stats(spark, root, labels: DataFrame | None = None):
+    return rp.cluster_box_stats(_clustered(spark, root, labels))
 
 
-def approx_cluster_box_stats(spark, root):
-    return rp.cluster_box_stats(_segment(spark, root).clustered(), approximate=True)
+def approx_cluster_box_stats(spark, root, labels: DataFrame | None = None):
+    return rp.cluster_box_stats(_clustered(spark, root, labels), approximate=True)
 
 
-def segmentation_chart_data(spark, root):
+def segmentation_chart_data(spark, root, labels: DataFrame | None = None):
     """What a dashboard needs to draw the segmentation's charts."""
-    return rp.chart_data(_ckpt(_segment(spark, root).clustered()))
+    return rp.chart_data(_ckpt(_clustered(spark, root, labels)))
 
 
-def cluster_outliers(spark, root):
-    return rp.cluster_outliers(_segment(spark, root).clustered())
+def cluster_outliers(spark, root, labels: DataFrame | None = None):
+    return rp.cluster_outliers(_clustered(spark, root, labels))
 
 
 def cluster_daily_units_frame(star: Star, labels: DataFrame) -> DataFrame:
@@ -271,15 +282,15 @@ def cluster_daily_units_frame(star: Star, labels: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_stores")))
 
 
-def cluster_daily_units(spark, root):
+def cluster_daily_units(spark, root, labels: DataFrame | None = None):
+    """Units per day of each cluster."""
     star = load_star(spark, root)
-    return cluster_daily_units_frame(star, segment(star).labels)
+    return cluster_daily_units_frame(star, segment(star).labels if labels is None else labels)
 
 
-def cluster_forecast(spark, root):
+def cluster_forecast(spark, root, labels: DataFrame | None = None):
     """A 90-day units forecast per cluster, each cluster's series fitted alone."""
-    star = load_star(spark, root)
-    daily = cluster_daily_units_frame(star, segment(star).labels)
+    daily = cluster_daily_units(spark, root, labels).select("cluster", "ds", "units_sold")
     out = fc.forecast_series(daily, ["cluster"], 90, y="units_sold")
     return out.select("cluster", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
 
