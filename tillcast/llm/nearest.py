@@ -25,6 +25,12 @@ from pyspark.sql import functions as F
 from tillcast.llm.common import column
 
 
+def squares(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Squared distance of each point to each centroid."""
+    found = (points ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T
+    return np.maximum(found, 0)
+
+
 @dataclass(frozen=True)
 class ListIndex:
     """Centroids with their neighbour graph, and how many vectors each list holds."""
@@ -40,49 +46,54 @@ class ListIndex:
 
     def distances(self, points: np.ndarray) -> np.ndarray:
         """Distance of each point to each centroid."""
-        square = (points ** 2).sum(axis=1)[:, None] + (self.centroids ** 2).sum(axis=1) - 2 * points @ self.centroids.T
-        return np.sqrt(np.maximum(square, 0))
+        return np.sqrt(squares(points, self.centroids))
 
     def walk(self, point: np.ndarray, width: int) -> list[tuple[float, int]]:
-        """The closest centroids found by a best-first walk that keeps ``width`` of them."""
-        def away(nodes: np.ndarray) -> np.ndarray:
-            return np.sqrt(((self.centroids[nodes] - point) ** 2).sum(axis=1))
+        """The closest centroids found by a best-first walk that keeps ``width`` of them, closest first."""
+        def away(nodes: np.ndarray) -> list[tuple[float, int]]:
+            return list(zip(np.sqrt(((self.centroids[nodes] - point) ** 2).sum(axis=1)).tolist(), nodes.tolist()))
 
         seen = np.zeros(len(self.centroids), bool)
         start = np.arange(0, len(seen), max(1, len(seen) // 16))
         seen[start] = True
-        ahead = list(zip(away(start).tolist(), start.tolist()))
+        ahead = away(start)
         heapq.heapify(ahead)
-        best = heapq.nsmallest(width, ahead)
+        best = [(-d, node) for d, node in heapq.nsmallest(width, ahead)]  # the farthest one on top
+        heapq.heapify(best)
         while ahead:
             d, node = heapq.heappop(ahead)
-            if len(best) == width and d > best[-1][0]:
+            if len(best) == width and d > -best[0][0]:
                 break
             near = self.neighbours[node]
             near = near[~seen[near]]
-            if len(near):
-                seen[near] = True
-                found = list(zip(away(near).tolist(), near.tolist()))
-                best = heapq.nsmallest(width, best + found)
-                for f in found:
-                    heapq.heappush(ahead, f)
-        return best
+            seen[near] = True
+            for d, node in away(near):
+                if len(best) < width:
+                    heapq.heappush(best, (-d, node))
+                elif d < -best[0][0]:
+                    heapq.heapreplace(best, (-d, node))
+                else:
+                    continue
+                heapq.heappush(ahead, (d, node))
+        return sorted((-d, node) for d, node in best)
 
 
 def balanced_centroids(points: np.ndarray, lists: int, passes: int = 12, seed: int = 5) -> np.ndarray:
     """k-means whose crowded clusters get dearer from pass to pass, which evens out their sizes."""
     rng = np.random.default_rng(seed)
     centroids = points[rng.choice(len(points), lists, replace=False)].copy()
-    price = np.zeros(lists)
+    price, own, near = np.zeros(lists), np.zeros(len(points), np.int64), np.zeros(len(points))
     for _ in range(passes):
-        square = (points ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T
-        own = (square + price).argmin(axis=1)
+        for start in range(0, len(points), 4096):
+            part = slice(start, start + 4096)
+            square = squares(points[part], centroids)
+            own[part], near[part] = (square + price).argmin(axis=1), square.min(axis=1)
         sizes = np.bincount(own, minlength=lists)
         sums = np.zeros_like(centroids)
         np.add.at(sums, own, points)
         filled = sizes > 0
         centroids[filled] = sums[filled] / sizes[filled, None]
-        price += 0.1 * np.maximum(square, 0).min(axis=1).mean() * (sizes / (len(points) / lists) - 1)
+        price += 0.1 * near.mean() * (sizes / (len(points) / lists) - 1)
     return centroids
 
 
@@ -100,9 +111,7 @@ def fit_index(vectors: DataFrame, n: int, list_rows: int, sample_rows: int) -> L
     lists = max(1, min(n // list_rows, sample_rows // 32, len(points)))
     centroids = balanced_centroids(points, lists)
     links = min(lists, 25)
-    square = ((centroids[:, None] - centroids[None]) ** 2).sum(axis=2) if lists <= 512 else (
-        (centroids ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * centroids @ centroids.T)
-    return ListIndex(centroids, np.argsort(square, axis=1)[:, :links], longest)
+    return ListIndex(centroids, np.argsort(squares(centroids, centroids), axis=1)[:, :links], longest)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -113,8 +122,8 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-            k: int = 20, list_rows: int = 400, copies: int = 4, border: float = 1.1, reach: float = 1.25,
-            most_lists: int = 48, sample_rows: int = 50_000, block_rows: int = 20_000) -> DataFrame:
+            k: int = 20, list_rows: int = 400, copies: int = 4, border: float = 1.1, reach: float = 1.15,
+            widest: float = 0.4, sample_rows: int = 50_000, block_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest vectors of each query: (query_id, rank, vec_id, score).
 
     Nearness is the inner product in double precision, largest first, ties to the smaller
@@ -122,8 +131,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     non-finite components take no part, nor do those of another than the commonest length.
     Repeated ids count once. Each vector is in up to ``copies`` lists whose centroids are at most
     ``border`` times as far as its closest; a query reads the lists within ``reach`` times its
-    closest centroid's distance, ``most_lists`` at most, and more only while they hold fewer than
-    ``k`` candidates. So fewer than ``k`` rows come only if there are fewer candidates.
+    closest centroid's distance, at most the share ``widest`` of all lists or 48 of them, and more only
+    while they hold fewer than ``k`` candidates. So fewer than ``k`` rows come only if there are fewer
+    candidates.
     """
     spark = vectors.sparkSession
     usable, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
@@ -150,6 +160,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     sizes = np.zeros(len(index.centroids), np.int64)
     for r in posted.groupBy("list").count().collect():
         sizes[r["list"]] = r["count"]
+    width = max(48, int(widest * len(sizes)))
     blocks = np.maximum(1, -(-sizes // block_rows))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +168,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
             out = []
             for i, v in zip(batch["id"], batch["v"]):
                 held, chosen = 0, []
-                found = index.walk(np.append(v, 0.0), most_lists)
+                found = index.walk(np.append(v, 0.0), width)
                 if sizes[[c for _, c in found]].sum() <= copies * k:  # tiny lists: all, closest first
                     found = sorted(zip(index.distances(np.append(v, 0.0)[None])[0].tolist(), range(len(sizes))))
                 for d, c in found:
