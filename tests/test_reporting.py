@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,27 @@ def test_seasonal_profile_follows_a_planted_week(spark):
     got = {(r.component, r.position): r.effect for r in fp.seasonal_profile_frame(daily).collect()}
     assert len(got) == 372 and sum(got["weekly", i] for i in range(1, 8)) == pytest.approx(0, abs=1e-6)
     assert got["weekly", 6] == pytest.approx(30 * 6 / 7, abs=2)
+
+
+def test_unusual_days_are_a_spike_and_a_closure(spark):
+    rng = np.random.default_rng(1)
+    start = dt.date(2021, 1, 1)
+    rows = []
+    for i in range(3 * 365):
+        day = start + dt.timedelta(days=i)
+        units = (100 + 40 * (day.weekday() == 5)) * rng.normal(1, 0.05)
+        if i != 700:
+            rows.append((1, day, int(units * (3 if i == 400 else 1))))
+    rows += [(2, start, 5), (3, start, None)]
+    got = {r.ds: r.side for r in fp.unusual_days(spark.createDataFrame(rows, "store_id long, ds date, y long")).collect()}
+    assert got.pop(start + dt.timedelta(days=400)) == "high" and got.pop(start + dt.timedelta(days=700)) == "low"
+    assert len(got) <= 0.03 * len(rows)
+
+
+def test_orders_share_demand_by_units_sold(spark):
+    s = star(spark, [(20230501, 1, 1, 7, 30), (20230501, 1, 2, 7, 10), (20230501, 1, 3, 8, -4), (20230501, 2, 1, 9, None), (-1, 9, 1, 9, 5)])
+    demand = spark.createDataFrame([(1, 81.0), (2, 10.0)], "store_id long, demand double")
+    stock = spark.createDataFrame([(1, 1, 20), (1, 2, -3), (3, 1, 4)], "store_id long, product_id long, stock_on_hand long")
+    got = {(r.store_id, r.product_id): (r.expected_units, r.stock_on_hand, r.order_units)
+           for r in rep.replenishment(demand, rep.product_weights(s), stock).collect()}
+    assert got == {(1, 1): (60.75, 20, 41), (1, 2): (20.25, -3, 21), (1, 3): (0.0, None, None), (2, 1): (None, None, None), (3, 1): (None, 4, None)}

@@ -83,3 +83,29 @@ def basket_pairs(star: Star, min_support: float = 0.001) -> DataFrame:
     joined = pairs.join(a, "product_a").join(b, "product_b").where(F.col("n_together") >= F.lit(min_support) * F.col("n"))
     lift = F.col("n_together") * F.col("n") / (F.col("n_a").cast("double") * F.col("n_b"))
     return joined.select("product_a", "product_b", "n_a", "n_b", "n_together", lift.alias("lift"))
+
+
+def product_weights(star: Star) -> DataFrame:
+    """Units sold per known store and product, returns subtracted and never below 0."""
+    lines = dedupe_lines(star.fact_sales).select("line_id", "store_id", "product_id", "units_sold")
+    known = lines.join(star.dim_store.select("store_id"), "store_id", "left_semi").join(
+        star.dim_product.select("product_id"), "product_id", "left_semi")
+    return known.groupBy("store_id", "product_id").agg(
+        F.greatest(F.lit(0), F.coalesce(F.sum("units_sold"), F.lit(0))).alias("weight"))
+
+
+def replenishment(demand: DataFrame, weights: DataFrame, stock: DataFrame) -> DataFrame:
+    """Units to order per store and product: expected demand less the stock on hand.
+
+    ``demand``: (store_id, demand) over the planning period. A store's demand is shared out by
+    ``weights`` (store_id, product_id, weight). ``stock``: (store_id, product_id, stock_on_hand). Orders
+    are whole units; they are NULL where the demand is unknown or the product was never counted.
+    """
+    totals = weights.groupBy("store_id").agg(F.sum("weight").alias("total"))
+    pairs = weights.join(stock, ["store_id", "product_id"], "full")
+    planned = pairs.join(totals, "store_id", "left").join(demand, "store_id", "left").withColumn(
+        "expected_units", F.try_divide(F.col("demand") * F.coalesce("weight", F.lit(0)), F.col("total")))
+    missing = F.col("expected_units") - F.greatest("stock_on_hand", F.lit(0))
+    order = F.when(F.col("expected_units").isNotNull() & F.col("stock_on_hand").isNotNull(),
+                   F.greatest(F.ceil(missing), F.lit(0)))
+    return planned.select("store_id", "product_id", "expected_units", "stock_on_hand", order.alias("order_units"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators import forecast as fc
 from ..operators import series as ser
+from ..operators.lines import latest_inventory
+from ..operators.reporting import product_weights, replenishment
 from ..session import ensure_checkpoint_dir, work_folder
 from ..sources.sink import new_run_folder, write_csv
 from ..sources.star import Star, load_star
@@ -153,6 +155,40 @@ def store_forecast(spark: SparkSession, root: str) -> DataFrame:
                               interval_width=INTERVAL_WIDTH)
 
 
+def unusual_days(series: DataFrame, interval_width: float = 0.99) -> DataFrame:
+    """Store days whose units lie outside what the store's own model expects.
+
+    ``series``: (store_id, ds, y). Days without a row between a store's first and last count as 0;
+    days with NULL units are neither fitted nor listed.
+    """
+    span = series.groupBy("store_id").agg(F.explode(F.sequence(F.min("ds"), F.max("ds"))).alias("ds"))
+    there = series.withColumn("there", F.lit(True))
+    every = span.join(there, ["store_id", "ds"], "left").withColumn(
+        "y", F.when(F.col("there"), F.col("y")).otherwise(F.lit(0))).where("y is not null")
+    fitted = fc.forecast_series(every.select("store_id", "ds", "y"), ["store_id"], 0, interval_width=interval_width)
+    side = F.when(F.col("y") < F.col("yhat_lower"), "low").when(F.col("y") > F.col("yhat_upper"), "high")
+    return fitted.select("store_id", "ds", F.col("y").cast("bigint").alias("y"), "yhat", "yhat_lower", "yhat_upper",
+                         side.alias("side")).where("side is not null")
+
+
+def sales_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Closures, missing loads and demand spikes: store days far outside the store's model."""
+    return unusual_days(ser.store_series(load_star(spark, root)))
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """An order per store and product for the next 90 days."""
+    star = load_star(spark, root)
+    series = _checkpointed(spark, ser.store_series(star))
+    last = series.groupBy("store_id").agg(F.max("ds").alias("last"))
+    ahead = fc.forecast_series(series, ["store_id"], HORIZON).join(last, "store_id").where("ds > last")
+    demand = ahead.groupBy("store_id").agg(F.sum(F.greatest("yhat", F.when(F.col("yhat").isNotNull(), 0.0))).alias("demand"))
+    stock = latest_inventory(star.fact_inventory).select("store_id", "product_id", "stock_on_hand").join(
+        star.dim_store.select("store_id"), "store_id", "left_semi").join(
+        star.dim_product.select("product_id"), "product_id", "left_semi")
+    return replenishment(demand, product_weights(star), stock)
+
+
 def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
     """A 90-day units forecast for every (store, category) series."""
     return fc.forecast_series(ser.store_category_series(load_star(spark, root)),
