@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,69 +25,78 @@ from tillcast.llm.common import column
 
 #: Tokens packed together: 1,024 sequences of 2,048 tokens, 8 MB of ids.
 GROUP_TOKENS = 1 << 21
+#: Texts tokenised together, which bounds memory.
+TEXT_BYTES = 1 << 25
 #: Sequence numbers of a partition start at its number times this.
 SEQUENCES_PER_PARTITION = 1 << 40
 
 Piece = tuple[int, int, int, int, int]  # document, start, length, sequence, offset
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit integers, filled batch by batch.
+@lru_cache(maxsize=1)
+def _loaded(tokenizer_file: str):
+    """The tokenizer, and one for words of small letters; read once per worker process."""
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    For tokenizers that drop white space, a text's ids are those of its words in a row, and
-    frequent words are encoded once. Words of letters alone need no splitting, and a full stop or
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    full, letters = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    letters.normalizer = normalizers.Sequence([])
+    letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return full, letters
+
+
+class WordTokenizer:
+    """Token ids of texts from those of their distinct words.
+
+    For tokenizers that drop white space, a text's ids are those of its words in a row, so each
+    word is encoded once for many texts. Words of letters alone need no splitting, and a full stop or
     comma after one is a token of its own.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 300_000):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.full = Tokenizer.from_file(tokenizer_file)
-        self.letters = Tokenizer.from_file(tokenizer_file)
-        self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.signs = dict(zip(".,", self._ids([".", ","]))) | {"": b""}
-        self.most_words = most_words
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for encoded in self.full.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoded.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of whole texts."""
-        parted = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        found = [list(map(self.get, words)) for words in parted]
-        gaps = [[k for k, i in enumerate(ids) if i is None] for ids in found]
-        new = {words[k] for words, own in zip(parted, gaps) for k in own}
-        if len(self) + len(new) > self.most_words:
-            self.clear()
-        self._learn(new)
-        for words, ids, own in zip(parted, found, gaps):
-            for k in own:
-                ids[k] = self[words[k]]
-        return [b"".join(ids) for ids in found]
-
-    def _learn(self, words: set[bytes]) -> None:
-        plain, stems, others = [], [], []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            sign = text[-1] if text[-1] in self.signs else ""
-            stem = text[:-1] if sign else text
-            low = stem.lower()
+    def __init__(self, tokenizer_file: str):
+        self.full, self.letters = _loaded(tokenizer_file)
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each word has."""
+        stems, others, signs = [], [], {".": [], ",": []}
+        for k, word in enumerate(words):
+            stem = word[:-1] if word[-1:] in (".", ",") else word
             # A final sigma is the one letter whose small form depends on its neighbours.
-            if stem.isalpha() and low.isalpha() and "\u03a3" not in stem and is_normalized("NFC", stem):
-                plain.append((word, sign))
-                stems.append(low)
-            else:
-                others.append((word, text))
-        self.update(zip([w for w, _ in others], self._ids([t for _, t in others])))
+            if stem.isalpha() and (stem.isascii() or "\u03a3" not in stem and is_normalized("NFC", stem)
+                                   and stem.lower().isalpha()):
+                stems.append((k, stem.lower()))
+                if stem is not word:
+                    signs[word[-1]].append(k)
+            elif word:
+                others.append((k, word))
+        owners, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
         if stems:
-            encoded = self.letters.encode(stems, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            ends = (4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(stems)))).tolist()
-            self.update((word, ids[a:b] + self.signs[sign]) for (word, sign), a, b in zip(plain, [0, *ends], ends))
+            found = self.letters.encode([s for _, s in stems], is_pretokenized=True, add_special_tokens=False)
+            owners.append(np.array([k for k, _ in stems])[np.array(found.word_ids)])
+            ids.append(np.array(found.ids, np.uint32))
+        for sign, after in signs.items():
+            own = np.array(self.full.encode(sign, add_special_tokens=False).ids, np.uint32)
+            owners.append(np.repeat(np.array(after, np.int64), len(own)))
+            ids.append(np.tile(own, len(after)))
+        found = self.full.encode_batch_fast([w for _, w in others], add_special_tokens=False)
+        owners.append(np.repeat(np.array([k for k, _ in others], np.int64), [len(e.ids) for e in found]))
+        ids.append(np.array([i for e in found for i in e.ids], np.uint32))
+        owner = np.concatenate(owners)
+        return np.concatenate(ids)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+    def texts(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit integers; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        small = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        parted = pc.ascii_split_whitespace(small)
+        coded = parted.flatten().dictionary_encode()
+        ids, sizes = self.words(coded.dictionary.to_pylist())
+        starts, place = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        edges = parted.offsets.to_numpy() - parted.offsets[0].as_py()
+        for a, b in zip(edges[:-1], edges[1:]):
+            own = place[a:b]
+            n = sizes[own]
+            yield ids[np.repeat(starts[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())].astype("<u4").tobytes()
 
 
 def cost(length: int, quadratic: float) -> float:
@@ -133,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_file: str, text_col: str = "text", id_col: s
     must be readable on every executor.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
+    end_token = np.array([end_id], "<u4").tobytes()
 
     def packed(ids: list, tokens: list[bytes], first: int, id_arrow: pa.DataType) -> tuple[pa.RecordBatch, int]:
         pieces, n = pack_lengths((len(t) // 4 for t in tokens), capacity, quadratic)
@@ -146,26 +157,28 @@ def pack(docs: DataFrame, tokenizer_file: str, text_col: str = "text", id_col: s
         ], names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]), first + n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        tokenizer = WordTokenizer(tokenizer_file)
         first = TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [t or b"" for t in part.column(1).to_pylist()]
-                ids += part.column(0).to_pylist()
-                new = [t + end for t in words.encode(texts)]
-                tokens += new
-                held += sum(map(len, new)) // 4
-                if held >= GROUP_TOKENS:
-                    out, first = packed(ids, tokens, first, batch.column(0).type)
-                    yield out
-                    ids, tokens, held = [], [], 0
+            # Texts of about TEXT_BYTES share their words.
+            group = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // TEXT_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(edges[:-1], edges[1:]):
+                part = batch.slice(start, end - start)
+                for i, own in zip(part.column(0).to_pylist(), tokenizer.texts(part.column(1))):
+                    ids.append(i)
+                    tokens.append(own + end_token)
+                    held += len(tokens[-1]) // 4
+                    if held >= GROUP_TOKENS:
+                        out, first = packed(ids, tokens, first, batch.column(0).type)
+                        yield out
+                        ids, tokens, held = [], [], 0
         if ids:
             yield packed(ids, tokens, first, batch.column(0).type)[0]
 
     return docs.select(column(docs, id_col).alias("doc_id"),
-                       column(docs, text_col).cast("string").cast("binary").alias("text")).mapInArrow(
+                       column(docs, text_col).cast("string").alias("text")).mapInArrow(
         run, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
