@@ -70,9 +70,10 @@ class WordTokenizer:
             elif word:
                 others.append((k, word))
         owners, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
-        if stems:
-            found = self.letters.encode([s for _, s in stems], is_pretokenized=True, add_special_tokens=False)
-            owners.append(np.array([k for k, _ in stems])[np.array(found.word_ids)])
+        for start in range(0, len(stems), 20_000):  # what the tokenizer returns is much larger than the ids
+            part = stems[start:start + 20_000]
+            found = self.letters.encode([s for _, s in part], is_pretokenized=True, add_special_tokens=False)
+            owners.append(np.array([k for k, _ in part])[np.array(found.word_ids)])
             ids.append(np.array(found.ids, np.uint32))
         for sign, after in signs.items():
             own = np.array(self.full.encode(sign, add_special_tokens=False).ids, np.uint32)
@@ -89,10 +90,11 @@ class WordTokenizer:
         texts = pc.fill_null(texts, "")
         small = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         parted = pc.ascii_split_whitespace(small)
+        edges = parted.offsets.to_numpy() - parted.offsets[0].as_py()
         coded = parted.flatten().dictionary_encode()
+        del small, parted
         ids, sizes = self.words(coded.dictionary.to_pylist())
         starts, place = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-        edges = parted.offsets.to_numpy() - parted.offsets[0].as_py()
         for a, b in zip(edges[:-1], edges[1:]):
             own = place[a:b]
             n = sizes[own]
