@@ -33,7 +33,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPES = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{2,6});|&#([0-9]{2,7});")
+UNICODE_ESCAPES = re.compile(r"\\u(?:\{([0-9A-Fa-f]{1,6})\}|([0-9A-Fa-f]{4}))|\\x([0-9A-Fa-f]{2})"
+                             r"|&#x([0-9A-Fa-f]{2,6});|&#([0-9]{2,7});")
 #: Whole runs of the ordinary or the URL-safe alphabet; shorter runs can't hold a secret.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
@@ -119,7 +120,7 @@ def _url_pieces(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _unicode_pieces(text: str) -> Iterator[tuple[int, int, str]]:
     for m in UNICODE_ESCAPES.finditer(text):
-        code = int(m[4]) if m[4] else int(m[1] or m[2] or m[3], 16)
+        code = int(m[5]) if m[5] else int(m[1] or m[2] or m[3] or m[4], 16)
         if code < 0xD800 or 0xDFFF < code < 0x110000:
             yield m.start(), m.end(), chr(code)
 
