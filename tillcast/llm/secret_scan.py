@@ -1,7 +1,7 @@
 """Secrets in text, also where they hide under layers of encoding.
 
 A text is scanned as it stands. Then a worklist unwraps what looks encoded (URL
-escapes, Unicode escapes, base64, and compressed data inside base64), scans each new
+escapes, Unicode escapes, UTF-16, base64, and compressed data inside base64), scans each new
 layer the same way and puts it back on the list, until nothing new appears. Every
 layer remembers which characters of the text each of its own characters came from,
 so that a secret found three layers deep is reported where its wrapping stands.
@@ -37,6 +37,10 @@ UNICODE_ESCAPES = re.compile(r"\\u(?:\{([0-9A-Fa-f]{1,6})\}|([0-9A-Fa-f]{4}))|\\
                              r"|&#x([0-9A-Fa-f]{2,6});|&#([0-9]{2,7});")
 #: Whole runs of the ordinary or the URL-safe alphabet; shorter runs can't hold a secret.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Every secret, wrapped or not, has so many ASCII characters in a row, maybe with NULs between.
+LEGIBLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0{0,3}){16}")
+#: ASCII written with two or four bytes a character.
+WIDE = re.compile(r"(?:[\x01-\x7f]\0(?:\0\0)?){15}[\x01-\x7f]")
 
 Span = tuple[int, int, int]  # start, kind number, end
 
@@ -85,13 +89,12 @@ def _inflate(data: bytes, most_bytes: int) -> bytes | None:
         return None
 
 
-def _readable(data: bytes) -> str | None:
-    """The bytes as text, unless they aren't UTF-8 or hold control characters."""
+def _text(data: bytes) -> str:
+    """The bytes as text: UTF-8 if they are that, else a character for each byte."""
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8")
     except UnicodeDecodeError:
-        return None
-    return text if text and not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
+        return data.decode("latin-1")
 
 
 def _replaced(layer: Layer, pieces: list[tuple[int, int, str]]) -> Layer:
@@ -130,6 +133,9 @@ def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     for marker, pieces in (("%", _url_pieces), ("\\", _unicode_pieces), ("&#", _unicode_pieces)):
         if marker in layer.text and (found := list(pieces(layer.text))):
             yield _replaced(layer, found)
+    if "\0" in layer.text and WIDE.search(layer.text):
+        narrow = np.array([c != "\0" for c in layer.text])
+        yield Layer(layer.text.replace("\0", ""), layer.starts[narrow], layer.ends[narrow])
     for m in BASE64.finditer(layer.text):
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
@@ -138,10 +144,11 @@ def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
             continue
         a, b = m.span()
         inner = _inflate(data, most_bytes)
-        text = _readable(data if inner is None else inner)
-        if text is None:
+        content = data if inner is None else inner
+        if not LEGIBLE.search(content):
             continue
-        if inner is None and text.isascii():  # three bytes came from four characters
+        text = _text(content)
+        if inner is None and len(text) == len(data):  # three bytes came from four characters
             first = a + np.arange(len(text)) * 4 // 3
             last = np.minimum(a + (np.arange(len(text)) * 8 + 7) // 6, b - 1)
             yield Layer(text, layer.starts[first], layer.ends[last])
@@ -155,7 +162,7 @@ def hidden_secrets(text: str, most_bytes: int = 1 << 26) -> set[Span]:
     A layer seen before is not entered again, so chains that lead back end.
     Compressed data of over ``most_bytes`` is left packed, which guards memory.
     """
-    if not ("%" in text or "\\" in text or "&#" in text or BASE64.search(text)):
+    if not ("%" in text or "\\" in text or "&#" in text or "\0" in text or BASE64.search(text)):
         return set()
     found: set[Span] = set()
     seen = {text}
