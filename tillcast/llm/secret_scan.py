@@ -10,7 +10,6 @@ so that a secret found three layers deep is reported where its wrapping stands.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -34,9 +33,14 @@ LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"\\u(?:\{([0-9A-Fa-f]{1,6})\}|([0-9A-Fa-f]{4}))|\\x([0-9A-Fa-f]{2})"
-                             r"|&#x([0-9A-Fa-f]{2,6});|&#([0-9]{2,7});")
+                             r"|&#x([0-9A-Fa-f]{2,6});|&#([0-9]{2,7});|\\[rn]")
 #: Whole runs of the ordinary or the URL-safe alphabet; shorter runs can't hold a secret.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Runs that go on over line breaks, and the lines of one.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\r\n]++[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: How compressed data begins: gzip, zlib, bzip2, xz and Zstandard.
+PACKED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ\0|\x28\xb5\x2f\xfd")
 #: Every secret, wrapped or not, has so many ASCII characters in a row, maybe with NULs between.
 LEGIBLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0{0,3}){16}")
 #: ASCII written with two or four bytes a character.
@@ -123,11 +127,35 @@ def _url_pieces(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _unicode_pieces(text: str) -> Iterator[tuple[int, int, str]]:
     for m in UNICODE_ESCAPES.finditer(text):
+        if m[0] in ("\\r", "\\n"):
+            yield m.start(), m.end(), "\n"
+            continue
         code = int(m[5]) if m[5] else int(m[1] or m[2] or m[3] or m[4], 16)
         if code < 0xD800 or 0xDFFF < code < 0x110000:
             yield m.start(), m.end(), chr(code)
 
 
+def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray, list[int]]]:
+    """Base64 to decode: its characters, their places in the text, and where lines begin among them.
+
+    What stands before wrapped base64 may look like a line of it. So such lines are decoded from up
+    to four beginnings, after which each line is in step with one of them.
+    """
+    for m in BASE64.finditer(text):
+        yield m[0], np.arange(*m.span()), [0]
+    for m in WRAPPED.finditer(text):
+        lines = [line.span() for line in LINE.finditer(text, *m.span())]
+        run = "".join(text[a:b] for a, b in lines)
+        if len(run) < 16:
+            continue
+        place = np.concatenate([np.arange(a, b) for a, b in lines])
+        begins = np.cumsum([0] + [b - a for a, b in lines[:-1]])
+        for step in range(4):
+            here = begins[begins % 4 == step]
+            if len(here):
+                yield run[here[0]:], place[here[0]:], (here - here[0]).tolist()
+
+
 def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """The layers one step below: escapes resolved in place, and the content of each base64 run."""
     for marker, pieces in (("%", _url_pieces), ("\\", _unicode_pieces), ("&#", _unicode_pieces)):
@@ -136,24 +164,22 @@ def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     if "\0" in layer.text and WIDE.search(layer.text):
         narrow = np.array([c != "\0" for c in layer.text])
         yield Layer(layer.text.replace("\0", ""), layer.starts[narrow], layer.ends[narrow])
-    for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        a, b = m.span()
-        inner = _inflate(data, most_bytes)
-        content = data if inner is None else inner
-        if not LEGIBLE.search(content):
-            continue
-        text = _text(content)
-        if inner is None and len(text) == len(data):  # three bytes came from four characters
-            first = a + np.arange(len(text)) * 4 // 3
-            last = np.minimum(a + (np.arange(len(text)) * 8 + 7) // 6, b - 1)
-            yield Layer(text, layer.starts[first], layer.ends[last])
-        else:
-            yield Layer(text, np.full(len(text), layer.starts[a]), np.full(len(text), layer.ends[b - 1]))
+    for run, place, begins in _base64_runs(layer.text):
+        plain = run.rstrip("=").replace("-", "+").replace("_", "/")
+        plain = plain[:len(plain) - (len(plain) % 4 == 1)]  # one character more holds no byte
+        data = base64.b64decode(plain + "=" * (-len(plain) % 4))
+        if LEGIBLE.search(data):
+            text = _text(data)
+            first, last = np.zeros(len(text), int), np.full(len(text), len(run) - 1)
+            if len(text) == len(data):  # three bytes came from four characters
+                first = np.arange(len(text)) * 4 // 3
+                last = np.minimum((np.arange(len(text)) * 8 + 7) // 6, len(run) - 1)
+            yield Layer(text, layer.starts[place[first]], layer.ends[place[last]])
+        for begin in begins:
+            inner = _inflate(data[begin // 4 * 3:], most_bytes) if PACKED.match(data, begin // 4 * 3) else None
+            if inner and LEGIBLE.search(inner):
+                text = _text(inner)
+                yield Layer(text, np.full(len(text), layer.starts[place[begin]]), np.full(len(text), layer.ends[place[-1]]))
 
 
 def hidden_secrets(text: str, most_bytes: int = 1 << 26) -> set[Span]:
