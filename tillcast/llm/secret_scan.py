@@ -22,6 +22,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 #: The kinds of secret in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex")
@@ -40,7 +41,12 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\r\n]++[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 #: How compressed data begins: gzip, zlib, bzip2, xz and Zstandard.
-PACKED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ\0|\x28\xb5\x2f\xfd")
+PACKED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ\0|\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18")
+PADDING = re.compile(rb"\0*+")
+#: Bytes of compressed data taken at a time, the usual size of a block of its content, and what two blocks share.
+STEP, BLOCK, OVERLAP = 64, 1 << 20, 1 << 16
+#: Runs of anything that escapes or base64 consist of, over line breaks too.
+ENCODED = re.compile(rb"[A-Za-z0-9+/_=%\\&#;{}\0-]++(?:[\r\n]++[ \t]*+[A-Za-z0-9+/_=%\\&#;{}\0-]++)*+")
 #: Every secret, wrapped or not, has so many ASCII characters in a row, maybe with NULs between.
 LEGIBLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0{0,3}){16}")
 #: ASCII written with two or four bytes a character.
@@ -70,27 +76,53 @@ class Layer:
     ends: np.ndarray = field(repr=False)
 
 
-def _inflate(data: bytes, most_bytes: int) -> bytes | None:
-    """The content of compressed data, or None if it isn't compressed or too large."""
-    try:
-        if data[:2] == b"\x1f\x8b":
+def _unpacked(data: bytes, at: int) -> Iterator[bytes]:
+    """The content of the compressed data that begins at a place, in pieces, through all members and frames.
+
+    Broken data gives what comes before the break.
+    """
+    while found := PACKED.match(data, at):
+        most: tuple[int, ...] = ()
+        if found[0] == b"BZh":
+            unpacker, most = bz2.BZ2Decompressor(), (BLOCK,)
+        elif found[0] == b"\xfd7zXZ\0":
+            unpacker, most = lzma.LZMADecompressor(), (BLOCK,)
+        elif found[0][:1] in b"\x1f\x78":
             unpacker = zlib.decompressobj(47)
-        elif data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0:
-            unpacker = zlib.decompressobj()
-        elif data[:3] == b"BZh":
-            unpacker = bz2.BZ2Decompressor()
-        elif data[:6] == b"\xfd7zXZ\x00":
-            unpacker = lzma.LZMADecompressor()
-        elif data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                found = reader.read(most_bytes + 1)
-            return found if len(found) <= most_bytes else None
         else:
-            return None
-        found = unpacker.decompress(data, most_bytes + 1)
-        return found if len(found) <= most_bytes else None
-    except (zlib.error, OSError, lzma.LZMAError, EOFError, zstandard.ZstdError):
-        return None
+            unpacker = zstandard.ZstdDecompressor().decompressobj()
+        try:
+            while at < len(data) and not unpacker.eof:
+                yield unpacker.decompress(data[at:at + STEP], *most)
+                at = min(at + STEP, len(data))
+                while most and not unpacker.needs_input and not unpacker.eof:
+                    yield unpacker.decompress(b"", *most)
+        except (zlib.error, OSError, lzma.LZMAError, EOFError, zstandard.ZstdError):
+            return
+        if not unpacker.eof:
+            return
+        at = PADDING.match(data, at - len(unpacker.unused_data)).end()
+
+
+def _blocks(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The joined pieces in blocks that overlap, so that each secret is whole in one of them.
+
+    A block never begins inside an encoded run, which could not be decoded from there. It
+    grows beyond its usual size only where one such run does.
+    """
+    held, least = bytearray(), BLOCK
+    for piece in pieces:
+        held += piece
+        if len(held) >= least:
+            block = bytes(held)
+            cut = len(block) - OVERLAP
+            cut = min(cut, next((m.start() for m in ENCODED.finditer(block) if m.end() > cut), cut))
+            if cut >= len(block) // 2:
+                yield block
+                held = bytearray(block[cut:])
+            least = max(BLOCK, 2 * len(held))
+    if held:
+        yield bytes(held)
 
 
 def _text(data: bytes) -> str:
@@ -156,7 +188,7 @@ def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray, list[int]]]:
                 yield run[here[0]:], place[here[0]:], (here - here[0]).tolist()
 
 
-def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
+def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers one step below: escapes resolved in place, and the content of each base64 run."""
     for marker, pieces in (("%", _url_pieces), ("\\", _unicode_pieces), ("&#", _unicode_pieces)):
         if marker in layer.text and (found := list(pieces(layer.text))):
@@ -176,31 +208,37 @@ def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
                 last = np.minimum((np.arange(len(text)) * 8 + 7) // 6, len(run) - 1)
             yield Layer(text, layer.starts[place[first]], layer.ends[place[last]])
         for begin in begins:
-            inner = _inflate(data[begin // 4 * 3:], most_bytes) if PACKED.match(data, begin // 4 * 3) else None
-            if inner and LEGIBLE.search(inner):
-                text = _text(inner)
-                yield Layer(text, np.full(len(text), layer.starts[place[begin]]), np.full(len(text), layer.ends[place[-1]]))
+            for block in _blocks(_unpacked(data, begin // 4 * 3)):
+                if LEGIBLE.search(block):
+                    text = _text(block)
+                    yield Layer(text, np.broadcast_to(layer.starts[place[begin]], len(text)),
+                                np.broadcast_to(layer.ends[place[-1]], len(text)))
 
 
-def hidden_secrets(text: str, most_bytes: int = 1 << 26) -> set[Span]:
+def hidden_secrets(text: str) -> set[Span]:
     """Secrets in all decoded layers, as spans of the text itself.
 
     A layer seen before is not entered again, so chains that lead back end.
-    Compressed data of over ``most_bytes`` is left packed, which guards memory.
+    Compressed data is unpacked and scanned block by block, which bounds memory.
     """
-    if not ("%" in text or "\\" in text or "&#" in text or "\0" in text or BASE64.search(text)):
+    if not ("%" in text or "\\" in text or "&#" in text or "\0" in text or BASE64.search(text) or WRAPPED.search(text)):
         return set()
     found: set[Span] = set()
-    seen = {text}
-    work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
-    while work:
-        for layer in unwrap(work.pop(), most_bytes):
-            key = (layer.text, int(layer.starts[0]), int(layer.ends[-1])) if layer.text else layer.text
-            if not layer.text or layer.text == text or key in seen:
-                continue
-            seen.add(key)
-            found.update((int(layer.starts[a]), kind, int(layer.ends[b - 1])) for a, kind, b in scan(layer.text))
-            work.append(layer)
+    seen = set()
+    work = [unwrap(Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1)))]
+    while work:  # depth first, so few layers are held at a time
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer.text or layer.text == text:
+            continue
+        key = (xxh3_128_digest(layer.text.encode("utf-8", "surrogatepass")), int(layer.starts[0]), int(layer.ends[-1]))
+        if key in seen:
+            continue
+        seen.add(key)
+        found.update((int(layer.starts[a]), kind, int(layer.ends[b - 1])) for a, kind, b in scan(layer.text))
+        work.append(unwrap(layer))
     return found
 
 
@@ -209,7 +247,7 @@ def listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{a}:{b}" for a, kind, b in spans)
 
 
-def secret_spans(text: Column, most_bytes: int = 1 << 26) -> Column:
+def secret_spans(text: Column) -> Column:
     """A struct for each text: ``base`` and ``spans``, both as kind:start:end by start, then kind.
 
     ``base`` lists what the text shows as it stands; ``spans`` adds what its encoded
@@ -223,14 +261,14 @@ def secret_spans(text: Column, most_bytes: int = 1 << 26) -> Column:
         for t in texts:
             base = sorted(scan(t))
             kinds = [kind for _, kind, _ in base]
-            more = hidden_secrets(t, most_bytes)
+            more = hidden_secrets(t)
             rows.append((listed(base), listed(sorted(more.union(base))), *map(kinds.count, range(3))))
         return pd.DataFrame(rows, columns=["base", "spans", "n_assign", "n_access", "n_hex"])
 
     return find(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def redact(text: Column, mask: str = "[secret]", most_bytes: int = 1 << 26) -> Column:
+def redact(text: Column, mask: str = "[secret]") -> Column:
     """The text with every secret replaced by ``mask``, its wrapping included; null stays null.
 
     Overlapping spans become one mask.
@@ -240,7 +278,7 @@ def redact(text: Column, mask: str = "[secret]", most_bytes: int = 1 << 26) -> C
     def cut(texts: pd.Series) -> pd.Series:
         out = []
         for t in texts:
-            spans = sorted(hidden_secrets(t, most_bytes).union(scan(t))) if t else []
+            spans = sorted(hidden_secrets(t).union(scan(t))) if t else []
             kept, at = [], 0
             for a, _, b in spans:
                 if a >= at:
