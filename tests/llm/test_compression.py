@@ -3,6 +3,7 @@
 import base64
 import random
 
+import zstandard
 from pyspark.sql import functions as F
 
 from tillcast.llm import compression
@@ -40,6 +41,16 @@ def test_verdicts_and_odd_rows(spark):
     assert docs.limit(0).select(compression.quality(F.col("text"))).count() == 0
 
 
+def test_noise_in_the_last_part_of_a_chunk():
+    noise = base64.b64encode(random.Random(5).randbytes(9_000)).decode()
+    noise = " ".join(noise[i:i + 9] for i in range(0, len(noise), 9)).encode()
+    good, pack = prose(6_000, 6).encode(), zstandard.ZstdCompressor(level=compression.LEVEL)
+    for text, loose, kept in ((good[:4096] + noise[:3700], 1, False), (good[:7796], 0, True),
+                              (noise[:4096] + good[:8292], 1, False)):
+        *_, ratio, n, verdict = compression.measures(text, pack)
+        assert compression.in_band(len(text), ratio, compression.DOCUMENT_BANDS) and (n, verdict) == (loose, kept)
+
+
 def test_counts(spark):
     text = "é# a\n \n b*\né# a\n  x"
     q = spark.createDataFrame([(text,)], "text string").select(compression.quality(F.col("text")).alias("q")).first().q

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 DOCUMENT_BANDS = (
     (0, 0.0, 9.0), (200, 0.40, 0.95), (1_000, 0.36, 0.80), (2_000, 0.34, 0.75), (4_000, 0.32, 0.70),
     (8_000, 0.31, 0.65), (16_000, 0.30, 0.65), (32_000, 0.28, 0.65), (64_000, 0.26, 0.65))
-#: The band of a full chunk, and the share of full chunks that may lie outside it.
+#: The band of a chunk, and the share of a text that chunks outside it may cover.
 CHUNK_BYTES, CHUNK_BAND, LOOSE_CHUNKS = 4_096, (0.30, 0.70), 0.25
 SIGNS = "#*$%&|<>"
 LEVEL = 3
@@ -57,11 +57,15 @@ def measures(text: bytes, pack: zstandard.ZstdCompressor,
     n_repeat = repeated_words(words)
     failed = len(words) < 50 or 100 * n_repeat > 50 * len(words)
     ratio = len(pack.compress(text)) / max(1, len(text))
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    loose = sum(not CHUNK_BAND[0] <= len(pack.compress(c)) / CHUNK_BYTES <= CHUNK_BAND[1] for c in chunks)
-    kept = not failed and in_band(len(text), ratio, bands) and loose <= LOOSE_CHUNKS * len(chunks)
+    starts = list(range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(text) % CHUNK_BYTES:  # the last chunk ends with the text and overlaps the one before
+        starts.append(len(text) - CHUNK_BYTES)
+    loose = [i for i in starts
+             if not CHUNK_BAND[0] <= len(pack.compress(text[i:i + CHUNK_BYTES])) / CHUNK_BYTES <= CHUNK_BAND[1]]
+    covered = sum(min(CHUNK_BYTES, after - i) for i, after in zip(loose, [*loose[1:], len(text)]))
+    kept = not failed and in_band(len(text), ratio, bands) and covered <= LOOSE_CHUNKS * len(text)
     return (len(words), len(plain) - sum(map(plain.count, " \t\n\v\f\r")), sum(map(plain.count, SIGNS)),
-            len(lines) - len(set(lines)), n_repeat, failed, ratio, loose, kept)
+            len(lines) - len(set(lines)), n_repeat, failed, ratio, len(loose), kept)
 
 
 def quality(text: Column, bands: Sequence[tuple[int, float, float]] = DOCUMENT_BANDS) -> Column:
