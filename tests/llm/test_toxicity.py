@@ -27,6 +27,8 @@ def test_finds_plain_and_obfuscated_insults(spark):
     model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
     tries = [(0, "you idiot go home", 1), (1, "the 1d10t fell", 1), (2, "what an i d i o t he is", 1),
              (3, "such an idiooot", 1), (4, "the calm harbour town", 0), (5, None, 0), (6, "", 0),
+             (8, "you i d i o t.", 1), (9, 'he said "i d i o t", then left', 1), (10, "such an idio+ there", 1),
+             (11, "you idiot! go", 1), (12, "an idiot| fell", 1), (13, "calm! the harbour+ town*", 0),
              (7, "the calm market " * 30_000, 0)]
     frame = spark.createDataFrame(tries, "id int, text string, want int")
     scored = frame.select("id", "want", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
@@ -35,6 +37,15 @@ def test_finds_plain_and_obfuscated_insults(spark):
         assert 0 <= r.score <= 1 and (r.score >= 0.7) == bool(r.want), r
 
 
+def test_restores_short_spaced_words_and_last_letters(spark):
+    docs = spark.createDataFrame([(f"{' '.join(WORDS)} dumbass ass",)] * 9, "text string")
+    model = toxicity.count_trigrams(docs).toPandas()
+    restorer = toxicity.Restorer(model["trigram"].to_numpy(), model["n"].to_numpy())
+    for text in ("a dumba$$", "a dumba$$.", "a d u m b a s s!"):
+        assert "dumbas" in restorer.text(text), restorer.text(text)
+    assert restorer.text("an a s s, he") in ("an ass, he", "an as, he")
+
+
 def test_without_labels_or_rows_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "idiot"), (1, "idiot"), (None, None)], "doc_id long, text string")
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")

@@ -30,8 +30,11 @@ SEPARATORS = set("._-*'~")
 #: a repeated letter, and of leaving a sign in the middle of a word.
 STAND_IN_COST, DROP_COST, SIGN_COST = 1.0, 0.7, 8.0
 
-SPACED = re.compile(r" [^\W_](?: [^\W_]){3,}(?!\S)")
-DOUBTFUL = re.compile(r"[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_][_\d]|[\d@$!|+][^\W\d_]|(.)\1\1")
+#: Letters with spaces between; punctuation may stand around them.
+SPACED = re.compile(r"(?<!\S)([^\w\s]*)([^\W_](?: [^\W_]){2,})(?!\w)")
+DOUBTFUL = re.compile(r"[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_][_\d]|[\d@$!|+][^\W\d_]|[@$]{2}|(.)\1\1")
+#: Signs that may stand for the last letter of a word, or just follow it.
+LAST_SIGNS = "@$!|+*"
 EDGE_SIGNS = ".,;:?\"'()[]{}*_-~#%&/\\<>="
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7)
@@ -117,12 +120,17 @@ class Restorer(dict):
         core = word.strip(EDGE_SIGNS)
         if len(self) >= self.most_words:
             self.clear()
-        found = self[word] = word.replace(core, self.decode(core), 1) if DOUBTFUL.search(core) else word
+        found = word.replace(core, self.decode(core), 1) if DOUBTFUL.search(core) else word
+        whole = word.lstrip(EDGE_SIGNS).rstrip(EDGE_SIGNS.replace("*", ""))
+        plain = whole.rstrip(LAST_SIGNS)
+        if plain != whole and plain[-1:].isalpha():  # both readings, without the signs and with them as letters
+            found = f"{self[plain]} {self.decode(whole)}"
+        self[word] = found
         return found
 
     def text(self, text: str) -> str:
         """The whole text in lower case, its doubtful words restored, single-spaced."""
-        lower = SPACED.sub(lambda m: " " + self.decode(m[0][1:]), " " + text.lower())
+        lower = SPACED.sub(lambda m: m[1] + self.decode(m[2]), text.lower())
         return " ".join(map(self.__getitem__, lower.split()))
 
 
