@@ -24,8 +24,9 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, many", [(1, 1_000), (2, 1_000), (1, 2)])
+def test_matches_brute_force(spark, monkeypatch, seed, many):
+    monkeypatch.setattr(suffixes, "MANY_ZONES", many)
     rng = random.Random(seed)
     new = lambda n: "".join(rng.choice("abcdeé \n") for _ in range(n))
     shared = [new(n) for n in (340, 350, 380, 700, 90, 1500)]
@@ -43,6 +44,31 @@ def test_matches_brute_force(spark, seed):
     assert got == brute(rows)
 
 
+def test_a_passage_in_many_texts_spreads_by_window(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "MANY_ZONES", 20)
+    keys = spark.sparkContext.accumulator(0)
+    most = spark.sparkContext.accumulator(0)
+    scan = suffixes._matches
+
+    def watched(length):
+        def look(batches):
+            held = list(batches)
+            n = Counter(k for b in held for k in b.column(0).to_pylist())
+            keys.add(len(n))
+            most.add(sum(c > 20 for c in n.values()))
+            yield from scan(length)(iter(held))
+        return look
+
+    monkeypatch.setattr(suffixes, "_matches", watched)
+    rng = random.Random(6)
+    new = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = new(390)
+    rows = [(i, new(500) + passage + new(500)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.n_removed for r in suffixes.remove_repeated(docs).collect()} <= {0, *range(400, 500)}
+    assert keys.value > 1_000 and most.value == 0
+
+
 def test_levels_match_counts():
     rng = np.random.default_rng(4)
     index, all_ = suffixes.SuffixLevels(), rng.integers(0, 4000, 5000).astype(np.uint64)

@@ -29,6 +29,8 @@ from tillcast.session import ensure_checkpoint_dir
 ANCHOR_BYTES = 64
 #: A long text is cut into so many windows at a time; positions below fit into 24 bits.
 STRETCH = 1 << 20
+#: Windows of an anchor with more zones than this travel one by one, under their own hashes.
+MANY_ZONES = 1_000
 _PLACE = np.uint64((1 << 24) - 1)
 #: A run of windows is one number: its first start, the way from there to the anchor, and the
 #: number of further starts, the last two in so many bits each.
@@ -106,9 +108,23 @@ def _pieces(text: bytes, run: int, length: int) -> Iterator[tuple[int, int, byte
 
 
 def _zone_bytes(length: int):
+    """Finds the parts of zones by key, and the windows of crowded zones by hash, without bytes.
+
+    One passage in very many texts would bring all its windows to one task. By their own
+    hashes equal windows still meet, and the others spread over all tasks.
+    """
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, text, asked, crowded in zip(*(c.to_pylist() for c in batch.columns)):
+                for run in crowded:
+                    first, n = run >> 2 * _BITS, (run & _LOW) + 1
+                    at = np.arange(n)
+                    keys = rolled(text[first:first + n - 1 + length]).stretches(at, at + length)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(np.full(n, doc, np.int64)), pa.array(first + at),
+                         pa.nulls(n, pa.binary())], names=["common", "doc", "start", "bytes"])
+                if not asked:
+                    continue
                 keys, starts, parts = zip(*(p for run in asked for p in _pieces(text, run, length)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array([doc] * len(keys), pa.int64()),
@@ -152,6 +168,12 @@ def _matches(length: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, docs, starts = SuffixLevels(), [], []
         for batch in batches:
+            alone = batch.filter(batch.column(3).is_null())
+            if alone.num_rows:
+                index.add(alone.column(0).to_numpy().view(np.uint64))
+                docs.append(alone.column(1).to_numpy())
+                starts.append(alone.column(2).to_numpy())
+            batch = batch.filter(batch.column(3).is_valid())
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 texts = part.column(3).to_pylist()
@@ -189,11 +211,14 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
     judged = found.repartition("anchor").withColumns({
         "repeated": F.col("repeated") | (F.count("*").over(same) > 1),
         "turn": F.row_number().over(same.orderBy("doc", "run"))}).withColumn(
-        "several", F.min("whole").over(here) != F.max("whole").over(here))
-    judged = judged.select("doc", "run", "repeated", (F.col("several") & (F.col("turn") == 1)).alias("asked"))
+        "several", F.sum((F.col("turn") == 1).cast("int")).over(here))
+    judged = judged.select("doc", "run", "repeated", ((F.col("several") > 1) & (F.col("turn") == 1)).alias("asked"),
+                           (F.col("several") > MANY_ZONES).alias("crowded"))
     judged = judged.where("repeated or asked").checkpoint()
-    asked = judged.where("asked").groupBy("doc").agg(F.collect_list("run").alias("asked"))
-    pieces = split_by_ids(docs, asked, "doc")[0].join(asked, "doc").select("doc", "text", "asked").mapInArrow(
+    asked = judged.where("asked").groupBy("doc").agg(
+        F.collect_list(F.when(~F.col("crowded"), F.col("run"))).alias("asked"),
+        F.collect_list(F.when(F.col("crowded"), F.col("run"))).alias("crowded"))
+    pieces = split_by_ids(docs, asked, "doc")[0].join(asked, "doc").select("doc", "text", "asked", "crowded").mapInArrow(
         _zone_bytes(length), "common long, doc long, start long, bytes binary")
     matched = pieces.repartition("common").mapInArrow(_matches(length), "doc long, run long")
     return judged.where("repeated").select("doc", "run").unionAll(matched)
