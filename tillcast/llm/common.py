@@ -42,3 +42,21 @@ def split_by_ids(rows: DataFrame, found: DataFrame, key: str) -> tuple[DataFrame
     buckets = F.broadcast(found.select(bucket().alias("bucket")).distinct())
     here = bucket() == F.col("bucket")
     return rows.join(buckets, here, "left_semi"), rows.join(buckets, here, "left_anti")
+
+
+#: A key of at least one in so many rows counts as hot, so there are never more hot keys than this.
+HOT_KEYS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Left join of rows with what is known of their keys, when a few keys may hold most of the rows.
+
+    ``groups`` has one row per key and in ``size`` the number of rows that have it; ``total`` is the
+    number of all rows. Hot keys are broadcast, at most ``HOT_KEYS`` of them. The others meet by
+    shuffle, which only moves rows whose key may be among them. ``size`` isn't returned.
+    """
+    hot = F.col(size) * HOT_KEYS >= total
+    few = F.broadcast(groups.where(hot).drop(size))
+    many = groups.where(~hot).drop(size)
+    some, none = split_by_ids(rows.join(few, key, "left_anti"), many, key)
+    return rows.join(few, key).unionByName(some.join(many, key, "left")).unionByName(none, allowMissingColumns=True)

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import (compression, language_id, mixing, nearest, packing, passages, secret_scan,
-                          simhash, suffixes, toxicity)
+from tillcast.llm import (compression, language_id, mixing, nearest, packing, passages, phrases,
+                          secret_scan, simhash, suffixes, toxicity, warc)
 from tillcast.llm.common import crc32_fold
+from tillcast.session import work_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +82,17 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses and keeps when byte strings that occur elsewhere go."""
     kept = suffixes.remove_repeated(_table(spark, root, "documents"), length=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Record type and payload of every page, as read back from deduplicated WARC archives."""
+    folder = f"{work_folder(spark, 'archives')}/pages"
+    warc.write_archives(warc.deduplicated(_table(spark, root, "pages")), folder)
+    return warc.resolved(warc.read_archives(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    docs = _table(spark, root, "documents")
+    return phrases.collocations(docs, most_words=4, least_count=30, top=2000)
