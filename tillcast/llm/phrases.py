@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -25,15 +26,17 @@ from tillcast.llm.rolling import mixed
 from tillcast.session import work_folder
 
 #: Texts are bundled until they have so many words.
-BUNDLE_WORDS = 4_000_000
+BUNDLE_WORDS = 1_500_000
+#: Counts of about so many distinct phrases of bundles meet in a slot.
+SLOT_PHRASES = 2_000_000
 #: Bytes of text that are split into words at a time.
-_CHUNK = 4 << 20
+_CHUNK = 1 << 20
 #: Every sign that ends a piece becomes a line break, and tabs become spaces.
 _SIGNS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 _WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 _PLACES = {"codes": pa.binary(), "starts": pa.binary(), "keys": pa.binary(), "langs": pa.list_(pa.string()),
-           "words": pa.list_(pa.binary())}
-_RELATION = "bundle long, codes binary, starts binary, keys binary, langs array<string>, words array<binary>"
+           "words": pa.binary()}
+_RELATION = "bundle long, codes binary, starts binary, keys binary, langs array<string>, words binary"
 _NAMED = ("array<struct<key: long, lang: string, phrase: binary, a: long, firsts: array<long>, rests: array<long>,"
           " inside: array<long>>>")
 _NAMED_ARROW = pa.list_(pa.struct([
@@ -78,35 +81,46 @@ class _Bundle:
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
         keys = keys[order]
-        names = [self.vocabulary[k] if k else ("", b"") for k in keys.tolist()]
-        return {"codes": place[codes].tobytes(), "starts": np.packbits(hashes != 0).tobytes(), "keys": keys.tobytes(),
-                "langs": [n[0] for n in names], "words": [n[1] for n in names]}
+        langs = {lang: n for n, lang in enumerate({v[0] for v in self.vocabulary.values()})}
+        names = (self.vocabulary[k] if k else (None, b"") for k in keys.tolist())
+        return {"codes": _packed(place[codes]), "starts": np.packbits(hashes != 0).tobytes(), "keys": keys.tobytes(),
+                "langs": list(langs), "words": b"\n".join([b"%d %b" % (langs.get(lang, 0), w) for lang, w in names])}
 
 
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Relations of all words, from batches of (lang, text, row number)."""
-    bundle, number = _Bundle(), None
+    bundle, waiting, number = _Bundle(), {}, None
     for batch in batches:
-        waiting: dict[str, list[bytes]] = {}
-        for lang, text, row in zip(*(c.to_pylist() for c in batch.columns)):
-            number = row if number is None else number
-            waiting.setdefault(lang, []).append(text)
-            if sum(map(len, waiting[lang])) > _CHUNK:
-                bundle.add(lang, b"\n".join(waiting.pop(lang)))
-        for lang, texts in waiting.items():
-            bundle.add(lang, b"\n".join(texts))
-        if bundle.size > BUNDLE_WORDS:
-            yield _row(number, bundle.relation())
-            bundle, number = _Bundle(), None
+        for lang, text, row in zip(*batch.columns):
+            number = row.as_py() if number is None else number
+            texts = waiting.setdefault(lang.as_py(), [])
+            texts.append(text.as_py())
+            if sum(map(len, texts)) > _CHUNK:
+                bundle.add(lang.as_py(), b"\n".join(waiting.pop(lang.as_py())))
+                if bundle.size > BUNDLE_WORDS:
+                    yield _row(number, bundle.relation())
+                    bundle, number = _Bundle(), number + 1
+    for lang, texts in waiting.items():
+        bundle.add(lang, b"\n".join(texts))
     if bundle.size:
         yield _row(number, bundle.relation())
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of numbers, first all lowest ones, so that the many zeros of small numbers lie together."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class _Places:
     """The arrays of one relation row, with the hashes of phrases by place."""
 
     def __init__(self, codes: bytes, starts: bytes, keys: bytes):
-        self.codes = np.frombuffer(codes, np.int32)
+        self.codes = _unpacked(codes, np.int32)
         self.starts = np.unpackbits(np.frombuffer(starts, np.uint8), count=len(self.codes)).astype(bool)
         self.hashes = [np.frombuffer(keys, np.uint64)[self.codes]]
 
@@ -125,53 +139,89 @@ class _Places:
         return found[found <= len(self.codes) - words]
 
 
-def _counted(words: int):
-    """Counts of the distinct phrases of each bundle."""
+def _counted(words: int, slots: int):
+    """Counts of the distinct phrases of each bundle, dealt into slots by ranges of their hashes."""
+    bounds = np.array([(slot << 64) // slots for slot in range(slots)], np.uint64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, *arrays in zip(*(c.to_pylist() for c in batch.columns)):
                 places = _Places(*arrays)
                 keys, counts = np.unique(places.phrases(words)[places.joined(words)], return_counts=True)
-                for at in range(0, len(keys), 100_000):
-                    part = slice(at, at + 100_000)
+                slot, first = np.unique(np.searchsorted(bounds, keys, side="right") - 1, return_index=True)
+                parts = [slice(a, b) for a, b in zip(first, np.append(first[1:], len(keys)))]
+                for at in range(0, len(parts), 1000):
+                    some = parts[at:at + 1000]
+                    # Steps from key to key are smaller than the keys.
                     yield pa.RecordBatch.from_pydict({
-                        "key": keys[part].view(np.int64), "n": counts[part],
-                        "bundle": np.full(len(keys[part]), bundle)})
+                        "slot": slot[at:at + 1000], "bundle": np.full(len(some), bundle),
+                        "keys": pa.array([_packed(np.diff(keys[p], prepend=np.uint64(0))) for p in some], pa.binary()),
+                        "counts": pa.array([_packed(counts[p]) for p in some], pa.binary())})
     return count
 
 
+def _judged(least_count: int):
+    """Which phrases of each bundle are frequent overall, from all counts of a slot."""
+    def judge(counts: pa.Table) -> pa.Table:
+        parts = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in counts["keys"].to_pylist()]
+        sizes = np.array([len(p) for p in parts])
+        keys = np.concatenate(parts)
+        n = np.concatenate([_unpacked(c, np.int64) for c in counts["counts"].to_pylist()])
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
+        members = np.diff(first, append=len(keys))
+        totals = np.add.reduceat(n[order], first)
+        frequent = np.empty(len(keys), bool)
+        frequent[order] = np.repeat(totals >= least_count, members)
+        # One bundle names each phrase, drawn by hash so that none has to name most of them.
+        known = np.flatnonzero(totals >= least_count)
+        namer = order[first[known] + (keys[order[first[known]]] >> np.uint64(7)).astype(np.int64) % members[known]]
+        total = np.zeros(len(keys), np.int64)
+        total[namer] = totals[known]
+        ends = np.cumsum(sizes)
+        rows = [(np.packbits(frequent[a:b]).tobytes(), keys[a:b][total[a:b] > 0].view(np.int64), total[a:b][total[a:b] > 0])
+                for a, b in zip(ends - sizes, ends)]
+        return pa.table({
+            "bundle": counts["bundle"], "slot": counts["slot"], "size": sizes,
+            "frequent": pa.array([r[0] for r in rows], pa.binary()),
+            "keys": pa.array([r[1] for r in rows], pa.list_(pa.int64())),
+            "totals": pa.array([r[2] for r in rows], pa.list_(pa.int64()))})
+    return judge
+
+
 def _semi_joined(words: int):
     """Keeps the places of frequent phrases, and names those that this bundle has to name."""
     def keep(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
+        if not right.num_rows:  # no two words are neighbours here
             return pa.Table.from_batches([_row(0, dict.fromkeys(_PLACES), {"named": pa.array([None], _NAMED_ARROW)})]).slice(1)
         row = left.to_pylist()[0]
+        vocabulary = row["words"].split(b"\n")
         places = _Places(row["codes"], row["starts"], row["keys"])
-        frequent = right["key"].to_numpy().view(np.uint64)
-        order = np.argsort(frequent)
         at = places.joined(words)
-        keys = places.phrases(words)[at]
-        found = np.minimum(np.searchsorted(frequent, keys, sorter=order), len(order) - 1)
-        hit = frequent[order[found]] == keys
-        at, found = at[hit], order[found[hit]]
-
-        example = np.zeros(len(frequent), np.int64)
-        example[found] = at
-        asked = np.flatnonzero(right["names"].to_numpy())
-        spots = example[asked]
-
-        def lists(spans: list[tuple[int, int]]) -> list[list[int]]:
-            return np.stack([places.phrases(size)[spots + begin].view(np.int64) for begin, size in spans], axis=1).tolist()
+        keys, example, place = np.unique(places.phrases(words)[at], return_index=True, return_inverse=True)
+        right = right.sort_by("slot").combine_chunks()
+        frequent = np.concatenate([np.unpackbits(np.frombuffer(f, np.uint8), count=n)
+                                   for f, n in zip(right["frequent"].to_pylist(), right["size"].to_pylist())]).astype(bool)
+        asked, totals = (pc.list_flatten(right[name]).combine_chunks() for name in ("keys", "totals"))
+        spots = at[example[np.searchsorted(keys, asked.to_numpy().view(np.uint64))]]
+        at = at[frequent[place]]
+
+        def keys_of(spans: list[tuple[int, int]]) -> pa.Array:
+            """For each named phrase, the keys of its parts from a word on with so many words."""
+            parts = [places.phrases(size)[spots + begin].view(np.int64) for begin, size in spans]
+            flat = np.stack(parts, axis=1).ravel() if parts else np.zeros(0, np.int64)
+            return pa.ListArray.from_arrays(np.arange(len(spots) + 1, dtype=np.int32) * len(parts), flat)
 
         cuts = range(1, words)
-        inner = [(begin, size) for size in range(2, words) for begin in range(words - size + 1)]
-        inside = lists(inner) if inner else [[]] * len(spots)
+        shorter = [(begin, size) for size in range(2, words) for begin in range(words - size + 1)]
         numbers = np.stack([places.codes[spots + k] for k in range(words)], axis=1).tolist()
-        named = [{"key": key, "lang": row["langs"][n[0]], "phrase": b" ".join([row["words"][c] for c in n]), "a": a,
-                  "firsts": first, "rests": rest, "inside": part}
-                 for key, a, n, first, rest, part in zip(
-                     frequent[asked].view(np.int64).tolist(), right["total"].to_numpy()[asked].tolist(), numbers,
-                     lists([(0, k) for k in cuts]), lists([(k, words - k) for k in cuts]), inside)]
+        texts = [[vocabulary[c].split(b" ") for c in n] for n in numbers]
+        named = pa.StructArray.from_arrays([
+            asked, pa.array([row["langs"][int(t[0][0])] for t in texts], pa.string()),
+            pa.array([b" ".join([w for _, w in t]) for t in texts], pa.binary()), totals,
+            keys_of([(0, k) for k in cuts]), keys_of([(k, words - k) for k in cuts]), keys_of(shorter)],
+            fields=list(_NAMED_ARROW.value_type))
+        named = pa.ListArray.from_arrays([0, len(named)], named)
 
         # Places outside all frequent phrases go; one stays as a gap between those that weren't neighbours.
         starts = np.zeros(len(places.codes), bool)
@@ -180,9 +230,9 @@ def _semi_joined(words: int):
         for k in cuts:
             covered[k:] |= starts[:-k]
         kept = covered | np.append(False, covered[:-1])
-        values = row | {"codes": np.where(covered, places.codes, 0)[kept].tobytes(),
+        values = row | {"codes": _packed(np.where(covered, places.codes, 0)[kept]),
                         "starts": np.packbits(starts[kept]).tobytes()}
-        return pa.Table.from_batches([_row(row["bundle"], values, {"named": pa.array([named], _NAMED_ARROW)})])
+        return pa.Table.from_batches([_row(row["bundle"], values, {"named": named})])
     return keep
 
 
@@ -201,17 +251,19 @@ def frequent_phrases(docs: DataFrame, folder: str, most_words: int, least_count:
 
     places = written(docs.select("lang", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         _bundles, _RELATION), "words")
-    counts = "key long, n long, bundle long"
-    arrays = ["bundle", "codes", "starts", "keys"]
-    words = written(places.select(*arrays).mapInArrow(_counted(1), counts).groupBy("key").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least_count), "word_counts")
+    n = places.agg(F.sum(F.octet_length("codes")) / 4).first()[0] or 0
+    slots = max(1, int(n) // SLOT_PHRASES)
+
+    def judged(size: int) -> DataFrame:
+        counts = places.select("bundle", "codes", "starts", "keys").mapInArrow(
+            _counted(size, slots), "slot long, bundle long, keys binary, counts binary")
+        return counts.groupBy("slot").applyInArrow(_judged(least_count), (
+            "bundle long, slot long, size long, frequent binary, keys array<bigint>, totals array<bigint>"))
+
+    words = written(judged(1).select(F.explode(F.arrays_zip("keys", "totals")).alias("w")).select("w.*"), "word_counts")
     found = None
-    same = Window.partitionBy("key")
     for size in range(2, most_words + 1):
-        groups = places.select(*arrays).mapInArrow(_counted(size), counts).withColumns(
-            {"total": F.sum("n").over(same), "names": F.min("bundle").over(same) == F.col("bundle")})
-        groups = groups.where(F.col("total") >= least_count).select("bundle", "key", "total", "names")
-        places = written(places.groupBy("bundle").cogroup(groups.groupBy("bundle")).applyInArrow(
+        places = written(places.groupBy("bundle").cogroup(judged(size).groupBy("bundle")).applyInArrow(
             _semi_joined(size), f"{_RELATION}, named {_NAMED}"), f"phrases_{size}")
         named = places.select(F.explode("named").alias("p")).select("p.*")
         found = named if found is None else found.unionAll(named)
