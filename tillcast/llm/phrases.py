@@ -26,9 +26,9 @@ from tillcast.llm.rolling import mixed
 from tillcast.session import work_folder
 
 #: Texts are bundled until they have so many words.
-BUNDLE_WORDS = 1_500_000
+BUNDLE_WORDS = 1_200_000
 #: Counts of about so many distinct phrases of bundles meet in a slot.
-SLOT_PHRASES = 2_000_000
+SLOT_PHRASES = 1_000_000
 #: Bytes of text that are split into words at a time.
 _CHUNK = 1 << 20
 #: Every sign that ends a piece becomes a line break, and tabs become spaces.
