@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import trend_model as tm
+from ..functions.last_week import last_week
 from ..session import ensure_checkpoint_dir
 from .series import holdout_split
 
@@ -347,3 +348,49 @@ def rolling_origin(series: DataFrame, keys: list[str], n_folds: int = 3, step: i
         F.lit(0), F.least(F.lit(n_folds - 1), F.floor((F.col("_rank") - 1) / step).cast("int"))
     )).alias("fold"))
     return backtest(folds, [*keys, "fold"], n_test, horizon, interval_width=interval_width)
+
+
+_BEST_FIELDS = [
+    T.StructField("ds", T.DateType()), T.StructField("method", T.StringType()), T.StructField("yhat", T.DoubleType()),
+    T.StructField("mae_model", T.DoubleType()), T.StructField("mae_last_week", T.DoubleType())]
+
+
+def _best_method_group(key_names: list[str], n_test: int, horizon: int, horizon_test: int):
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        days = epoch_days(pdf["ds"])
+        y = pdf["y"].to_numpy(dtype=float, na_value=np.nan)
+        order = np.argsort(days, kind="stable")
+        days, y = days[order], y[order]
+        train, test = slice(0, max(0, len(days) - n_test)), slice(max(0, len(days) - n_test), None)
+        errors = [None, None]
+        params = tm.fit_series(days[train], y[train])
+        if params is not None:
+            asked = days[test]
+            by_model, by_week = tm.predict_numpy(params, asked)["yhat"], last_week(days[train], y[train], asked)
+            fair = ~np.isnan(y[test]) & ~np.isnan(by_week) & (asked <= days[train][-1] + horizon_test)
+            if fair.any():
+                errors = [float(np.abs(y[test] - p)[fair].mean()) for p in (by_model, by_week)]
+        ahead = days[-1] + np.arange(1, horizon + 1, dtype=np.int64)
+        if errors[0] is not None and errors[0] < errors[1]:
+            method, yhat = "model", tm.predict_numpy(tm.fit_series(days, y), ahead)["yhat"]
+        else:
+            method, yhat = "last_week", last_week(days, y, ahead)
+        return pd.DataFrame({**dict(zip(key_names, key)), "ds": ahead.astype("datetime64[D]").astype(object), "method": method,
+                             "yhat": yhat, "mae_model": errors[0], "mae_last_week": errors[1]})
+    return run
+
+
+def best_method_forecast(series: DataFrame, keys: list[str], horizon: int = 90, n_test: int = 30,
+                         horizon_test: int = 30) -> DataFrame:
+    """Forecast each series (keys, ds, y) by the trend model or the last-week rule, whichever erred less.
+
+    Both learn without the last ``n_test`` rows and are compared on those of them that lie within
+    ``horizon_test`` days, have a value and are predicted by both. The smaller mean absolute error wins; a tie,
+    or no day to compare, leaves the simpler rule. The winner then learns from all rows and predicts the
+    ``horizon`` days after the series' last one. Returns keys, ds, method, yhat, mae_model, mae_last_week.
+    """
+    data = series.select(*keys, "ds", F.col("y").cast("double").alias("y"))
+    data = data.repartition(fit_partitions(data.sparkSession), *keys)
+    schema = T.StructType([data.schema[k] for k in keys] + _BEST_FIELDS)
+    out = data.groupBy(*keys).applyInPandas(_best_method_group(keys, n_test, horizon, horizon_test), schema)
+    return out.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in ("yhat", "mae_model", "mae_last_week")})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import forecast as fc
 from ..operators import series as ser
 from ..operators.lines import latest_inventory
+from ..operators.reconcile import reconcile
 from ..operators.reporting import product_weights, replenishment
 from ..session import ensure_checkpoint_dir, work_folder
 from ..sources.sink import new_run_folder, write_csv
@@ -195,6 +196,43 @@ def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
                               ["store_id", "category"], HORIZON, interval_width=INTERVAL_WIDTH)
 
 
+def chain_series(cells: DataFrame) -> DataFrame:
+    """Daily units of the chain, each store and each category: (level, series, ds, y).
+
+    ``cells`` has (store_id, category, ds, y). Sums of sums keep a day without any known units NULL.
+    """
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), series.alias("series")) for level, series in (
+        ("total", F.lit("total")), ("store", F.col("store_id").cast("string")), ("category", F.col("category")))])
+    return cells.select(F.explode(levels).alias("l"), "ds", "y").groupBy("l.level", "l.series", "ds").agg(F.sum("y").alias("y"))
+
+
+def coherent_forecast_frame(cells: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecasts of the chain, every store and every category that add up on each date.
+
+    Each series is fitted alone and predicted for the ``horizon`` days after the chain's last day; those with
+    fewer than two known days, or only zeros, take no part. Series with larger sales move more when the sums
+    are made equal.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    series = chain_series(cells).checkpoint()
+    taking_part = series.groupBy("level", "series").agg(
+        F.count("y").alias("n"), F.sum(F.abs("y")).cast("double").alias("weight")).where("n >= 2 and weight > 0").drop("n")
+    params = fc.forecast_fit(series.where("y is not null").join(taking_part, ["level", "series"], "left_semi"), ["level", "series"])
+    dates = ser.future_dates(series.where("level = 'total'"), [], horizon).where("not is_history").select("ds")
+    forecasts = fc.forecast_predict(taking_part.crossJoin(dates), params, ["level", "series"]).checkpoint()
+    return reconcile(forecasts).select("level", "series", "ds", "yhat", "yhat_coherent")
+
+
+def coherent_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units ahead for the chain, every store and every category, where stores and categories give the same total."""
+    return coherent_forecast_frame(ser.store_category_series(load_star(spark, root)))
+
+
+def best_method_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """A 90-day units forecast per store by the model, or by the last-week rule where the model loses to it."""
+    return fc.best_method_forecast(ser.store_series(load_star(spark, root)), ["store_id"], HORIZON, HOLDOUT, HOLDOUT)
+
+
 BACKTEST_COLUMNS = ["ds", "y", "yhat", "yhat_lower", "yhat_upper", "error", "abs_error", "pct_error"]
 
 
