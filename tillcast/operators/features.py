@@ -34,14 +34,12 @@ NUMERIC_FEATURES = [
 ]
 
 
-def _costed_store_lines(star: Star) -> DataFrame:
-    """Costed lines of known stores and calendar rows, with category and day.
+def costed_store_lines(star: Star, lines: DataFrame) -> DataFrame:
+    """Of lines taken once each, the costed ones of known stores and calendar rows, with category and day.
 
     The population is that of ``costed_sales``; the product is joined once for
     price, cost and category together.
     """
-    lines = dedupe_lines(star.fact_sales).select("line_id", "date_id", "store_id", "product_id",
-                                                 "receipt", "units_sold")
     products = costed_products(star.dim_product).select("product_id", "category", "price", "cost")
     return (lines.join(products, "product_id", "inner")
             .join(star.dim_store.select("store_id"), "store_id", "left_semi")
@@ -52,6 +50,11 @@ def _costed_store_lines(star: Star) -> DataFrame:
                 "profit": F.col("units_sold") * (F.col("price") - F.col("cost"))}))
 
 
+def _costed_store_lines(star: Star) -> DataFrame:
+    return costed_store_lines(star, dedupe_lines(star.fact_sales).select(
+        "line_id", "date_id", "store_id", "product_id", "receipt", "units_sold"))
+
+
 #: Base-2 logarithm of a distinct-count sketch's slots. Up to a few thousand values the count is
 #: all but exact; beyond, its standard error is under 1%.
 SKETCH_SLOTS = 14

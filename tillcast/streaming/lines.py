@@ -115,10 +115,19 @@ def _merge(spark: SparkSession, store: LineStore, batch: DataFrame) -> int:
 
 
 def run_stream(spark: SparkSession, store: LineStore, landing: str, checkpoint: str,
-               max_files_per_trigger: int = 1) -> None:
-    """Process everything in the landing folder now, resuming from ``checkpoint``."""
+               max_files_per_trigger: int = 1,
+               then: Callable[[SparkSession, LineStore, DataFrame], None] | None = None) -> None:
+    """Process everything in the landing folder now, resuming from ``checkpoint``.
+
+    ``then`` runs after each batch is stored; it must bear being repeated with the batch.
+    """
+    def take(batch: DataFrame, _batch_id: int) -> None:
+        apply_lines(spark, store, batch)
+        if then:
+            then(spark, store, batch)
+
     query = (sales_line_stream(spark, landing, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, _batch_id: apply_lines(spark, store, df))
+             .foreachBatch(take)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

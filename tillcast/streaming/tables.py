@@ -6,14 +6,15 @@ same rows the batch jobs compute over all history, restricted to those days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import utc_midnight_micros
 from ..operators import lines as ln
 from ..operators import series as ser
+from ..session import path_exists
 from ..sources.star import Star
-from .lines import DerivedTable, LineStore, apply_lines, read_table
+from .lines import DerivedTable, LineStore, read_table
 
 ON_TIME_DAYS = 7
 
@@ -44,20 +45,23 @@ def store_day_table(star: Star) -> DerivedTable:
                         lambda lines: _by_day(ser.store_day_sales(_star_with(star, lines)), star))
 
 
+def deadline(ds: str, allowance_days: int) -> Column:
+    """When a day stops taking lines, in microseconds since the epoch."""
+    return utc_midnight_micros(F.date_add(ds, 1 + allowance_days))
+
+
 def on_time_units(lines: DataFrame, star: Star, allowance_days: int = ON_TIME_DAYS) -> DataFrame:
-    """Per sale day: units of lines loaded within the allowance, and the count of later lines.
+    """Per sale day: units and count of lines loaded within the allowance, and the count of later lines.
 
     A line is too late when ``loaded_at`` is more than ``allowance_days``
-    after the end of its sale day; this depends on the line alone, so a day's
-    row is final once the allowance has passed and only its drop count can
-    still grow.
+    after the end of its sale day; this depends on the line alone.
     """
     days = ln.known_days(star.dim_date)
     j = ln.dedupe_lines(lines).join(days, "date_id")
-    deadline = utc_midnight_micros(F.date_add("full_date", 1 + allowance_days))
-    late = F.unix_micros("loaded_at") > deadline
+    late = F.unix_micros("loaded_at") > deadline("full_date", allowance_days)
     return j.groupBy("date_id", F.col("full_date").alias("ds")).agg(
         F.sum(F.when(~late, F.col("units_sold"))).cast("bigint").alias("y"),
+        F.count(F.when(~late, F.lit(1))).alias("n_taken"),
         F.count(F.when(late, F.lit(1))).alias("n_dropped"))
 
 
@@ -65,10 +69,37 @@ def on_time_table(star: Star) -> DerivedTable:
     return DerivedTable("daily_units_on_time", lambda lines: on_time_units(lines, star))
 
 
-def final(spark: SparkSession, store: LineStore, name: str, columns: list[str]) -> DataFrame:
-    return read_table(spark, store, name).select(*columns)
+CLOSED_DAYS = "daily_units_closed"
+
 
+def close_days(spark: SparkSession, store: LineStore, batch: DataFrame, allowance_days: int = ON_TIME_DAYS) -> None:
+    """After a batch: store the units of each day whose allowance has passed by now, once and for all.
 
-def merge_load(spark: SparkSession, store: LineStore, load: DataFrame) -> int:
-    """Merge one nightly load into the store's tables by key; re-applying it changes nothing."""
-    return apply_lines(spark, store, load)
+    The latest ``loaded_at`` of the batch tells the time. Repeating a batch finds its days closed.
+    """
+    now = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    path = store.table_path(CLOSED_DAYS)
+    if now is None or not path_exists(spark, store.table_path("daily_units_on_time")):
+        return
+    open_days = read_table(spark, store, "daily_units_on_time").select("ds", "y", "n_taken")
+    if path_exists(spark, path):
+        open_days = open_days.join(spark.read.parquet(path), "ds", "left_anti")
+    due = open_days.where(deadline("ds", allowance_days) < now)
+    due.coalesce(1).write.mode("append").parquet(path)
+
+
+def daily_units_on_time(spark: SparkSession, store: LineStore) -> DataFrame:
+    """(ds, y, n_dropped): closed days keep their units, and lines that came after count as dropped."""
+    days = read_table(spark, store, "daily_units_on_time")
+    if not path_exists(spark, store.table_path(CLOSED_DAYS)):
+        return days.select("ds", "y", "n_dropped")
+    closed = read_table(spark, store, CLOSED_DAYS).select(
+        "ds", F.col("y").alias("final_y"), F.col("n_taken").alias("final_taken"))
+    is_closed = F.col("final_taken").isNotNull()
+    return days.join(closed, "ds", "left").select(
+        "ds", F.when(is_closed, F.col("final_y")).otherwise(F.col("y")).alias("y"),
+        (F.col("n_dropped") + F.when(is_closed, F.col("n_taken") - F.col("final_taken")).otherwise(0)).alias("n_dropped"))
+
+
+def final(spark: SparkSession, store: LineStore, name: str, columns: list[str]) -> DataFrame:
+    return read_table(spark, store, name).select(*columns)
