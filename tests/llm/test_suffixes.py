@@ -24,9 +24,8 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("seed, many", [(1, 1_000), (2, 1_000), (1, 2)])
-def test_matches_brute_force(spark, monkeypatch, seed, many):
-    monkeypatch.setattr(suffixes, "MANY_ZONES", many)
+@pytest.mark.parametrize("seed, sizes", [(1, {}), (2, {}), (1, {"bundle_windows": 700, "slot_windows": 900})])
+def test_matches_brute_force(spark, seed, sizes):
     rng = random.Random(seed)
     new = lambda n: "".join(rng.choice("abcdeé \n") for _ in range(n))
     shared = [new(n) for n in (340, 350, 380, 700, 90, 1500)]
@@ -40,33 +39,37 @@ def test_matches_brute_force(spark, monkeypatch, seed, many):
     rows += [(1, text), (3, text), (5, text[:1500] + "X" + text[1501:]), (7, None), (9, ""), (11, "a" * 900), (13, "ab" * 199),
              (15, "line of text\n" * 60), (17, new(500) + text[200:900] + new(100) + text[200:900])]
     docs = spark.createDataFrame([(i, t, 0, 0) for i, t in rows], "doc_id long, text string, doc int, run int").repartition(4)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeated(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeated(docs, **sizes).collect()}
     assert got == brute(rows)
 
 
-def test_a_passage_in_many_texts_spreads_by_window(spark, monkeypatch):
-    monkeypatch.setattr(suffixes, "MANY_ZONES", 20)
-    keys = spark.sparkContext.accumulator(0)
+def test_a_passage_in_many_texts_spreads_evenly(spark, monkeypatch):
+    slots, rows_out = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
     most = spark.sparkContext.accumulator(0)
-    scan = suffixes._matches
-
-    def watched(length):
-        def look(batches):
-            held = list(batches)
-            n = Counter(k for b in held for k in b.column(0).to_pylist())
-            keys.add(len(n))
-            most.add(sum(c > 20 for c in n.values()))
-            yield from scan(length)(iter(held))
-        return look
-
-    monkeypatch.setattr(suffixes, "_matches", watched)
+    scan, join = suffixes._merge_scanned, suffixes._runs
+
+    def watched(arrays):
+        slots.add(1)
+        most.add(sum(len(s) // 8 for s in arrays["suffixes"].to_pylist()) > 2 * 1500)
+        return scan(arrays)
+
+    def counted(length):
+        def count(left, right):
+            found = join(length)(left, right)
+            rows_out.add(found.num_rows)
+            return found
+        return count
+
+    monkeypatch.setattr(suffixes, "_merge_scanned", watched)
+    monkeypatch.setattr(suffixes, "_runs", counted)
     rng = random.Random(6)
     new = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
-    passage = new(390)
+    passage = new(460)
     rows = [(i, new(500) + passage + new(500)) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.n_removed for r in suffixes.remove_repeated(docs).collect()} <= {0, *range(400, 500)}
-    assert keys.value > 1_000 and most.value == 0
+    got = suffixes.remove_repeated(docs, slot_windows=1500).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: r[1] for i, r in brute(rows).items()}
+    assert slots.value > 5 and most.value == 0 and rows_out.value <= 3 * len(rows)
 
 
 def test_levels_match_counts():

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillcast.llm.common import column
-from tillcast.llm.rolling import mixed
+from tillcast.llm.rolling import dealt, mixed, packed, unpacked
 from tillcast.session import work_folder
 
 #: Texts are bundled until they have so many words.
@@ -83,7 +83,7 @@ class _Bundle:
         keys = keys[order]
         langs = {lang: n for n, lang in enumerate({v[0] for v in self.vocabulary.values()})}
         names = (self.vocabulary[k] if k else (None, b"") for k in keys.tolist())
-        return {"codes": _packed(place[codes]), "starts": np.packbits(hashes != 0).tobytes(), "keys": keys.tobytes(),
+        return {"codes": packed(place[codes]), "starts": np.packbits(hashes != 0).tobytes(), "keys": keys.tobytes(),
                 "langs": list(langs), "words": b"\n".join([b"%d %b" % (langs.get(lang, 0), w) for lang, w in names])}
 
 
@@ -106,21 +106,11 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _row(number, bundle.relation())
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """The bytes of numbers, first all lowest ones, so that the many zeros of small numbers lie together."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unpacked(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 class _Places:
     """The arrays of one relation row, with the hashes of phrases by place."""
 
     def __init__(self, codes: bytes, starts: bytes, keys: bytes):
-        self.codes = _unpacked(codes, np.int32)
+        self.codes = unpacked(codes, np.int32)
         self.starts = np.unpackbits(np.frombuffer(starts, np.uint8), count=len(self.codes)).astype(bool)
         self.hashes = [np.frombuffer(keys, np.uint64)[self.codes]]
 
@@ -141,32 +131,29 @@ class _Places:
 
 def _counted(words: int, slots: int):
     """Counts of the distinct phrases of each bundle, dealt into slots by ranges of their hashes."""
-    bounds = np.array([(slot << 64) // slots for slot in range(slots)], np.uint64)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, *arrays in zip(*(c.to_pylist() for c in batch.columns)):
                 places = _Places(*arrays)
                 keys, counts = np.unique(places.phrases(words)[places.joined(words)], return_counts=True)
-                slot, first = np.unique(np.searchsorted(bounds, keys, side="right") - 1, return_index=True)
-                parts = [slice(a, b) for a, b in zip(first, np.append(first[1:], len(keys)))]
+                slot, parts = dealt(keys, slots)
                 for at in range(0, len(parts), 1000):
                     some = parts[at:at + 1000]
                     # Steps from key to key are smaller than the keys.
                     yield pa.RecordBatch.from_pydict({
                         "slot": slot[at:at + 1000], "bundle": np.full(len(some), bundle),
-                        "keys": pa.array([_packed(np.diff(keys[p], prepend=np.uint64(0))) for p in some], pa.binary()),
-                        "counts": pa.array([_packed(counts[p]) for p in some], pa.binary())})
+                        "keys": pa.array([packed(np.diff(keys[p], prepend=np.uint64(0))) for p in some], pa.binary()),
+                        "counts": pa.array([packed(counts[p]) for p in some], pa.binary())})
     return count
 
 
 def _judged(least_count: int):
     """Which phrases of each bundle are frequent overall, from all counts of a slot."""
     def judge(counts: pa.Table) -> pa.Table:
-        parts = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in counts["keys"].to_pylist()]
+        parts = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in counts["keys"].to_pylist()]
         sizes = np.array([len(p) for p in parts])
         keys = np.concatenate(parts)
-        n = np.concatenate([_unpacked(c, np.int64) for c in counts["counts"].to_pylist()])
+        n = np.concatenate([unpacked(c, np.int64) for c in counts["counts"].to_pylist()])
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
         members = np.diff(first, append=len(keys))
@@ -230,7 +217,7 @@ def _semi_joined(words: int):
         for k in cuts:
             covered[k:] |= starts[:-k]
         kept = covered | np.append(False, covered[:-1])
-        values = row | {"codes": _packed(np.where(covered, places.codes, 0)[kept]),
+        values = row | {"codes": packed(np.where(covered, places.codes, 0)[kept]),
                         "starts": np.packbits(starts[kept]).tobytes()}
         return pa.Table.from_batches([_row(row["bundle"], values, {"named": named})])
     return keep

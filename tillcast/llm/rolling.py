@@ -45,6 +45,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The bytes of numbers, first all lowest ones, so that the many zeros of small numbers lie together."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of one type that ``packed`` was given."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def dealt(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, list[slice]]:
+    """Which of ``slots`` equal ranges of 64-bit hashes some sorted ones fall into, and where each range lies."""
+    bounds = np.array([(slot << 64) // slots for slot in range(slots)], np.uint64)
+    slot, first = np.unique(np.searchsorted(bounds, hashes, side="right") - 1, return_index=True)
+    return slot, [slice(a, b) for a, b in zip(first, np.append(first[1:], len(hashes)))]
+
+
 def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``n`` items lie in any of the stretches."""
     edges = np.zeros(n + 1, np.int64)

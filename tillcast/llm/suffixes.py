@@ -1,14 +1,15 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-An index family of suffix arrays finds the strings: suffixes come in batches, each batch is
-sorted, merge-scanned against the sorted levels that exist, and becomes a level itself; levels of
-about equal size merge, so there are never more than a logarithmic number. Only the first
-``length`` bytes of a suffix matter, so suffixes are ordered by a hash of those.
+An index family of suffix arrays finds the strings: each batch of suffixes is sorted, merge-scanned
+against the sorted levels that exist, and becomes a level itself; levels of about equal size merge, so there
+are never more than a logarithmic number. Only the first ``length`` bytes of a suffix matter, so suffixes are
+ordered by a hash of those. The order's range is cut into slots, and each slot has levels of its own: tasks
+share the work evenly, however many texts have a passage in common.
 
 Most suffixes never get that far. The byte string of the smallest hash within each window of
 ``length`` bytes is its anchor. Equal windows have equal anchors, so text whose anchors are unique
 is unique. Neighbouring windows with one anchor form a zone, and a zone found twice as a whole
-is repeated as a whole. The suffix arrays settle the rest: zones that share an anchor but differ.
+is repeated as a whole; one of its copies goes on. The suffix arrays settle zones that share an anchor but differ.
 """
 
 from __future__ import annotations
@@ -20,17 +21,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tillcast.llm.common import column, split_by_ids
-from tillcast.llm.rolling import Rolling, covered, mixed
-from tillcast.session import ensure_checkpoint_dir
+from tillcast.llm.rolling import Rolling, covered, dealt, mixed, packed, unpacked
+from tillcast.session import ensure_checkpoint_dir, work_folder
 
 ANCHOR_BYTES = 64
 #: A long text is cut into so many windows at a time; positions below fit into 24 bits.
 STRETCH = 1 << 20
-#: Windows of an anchor with more zones than this travel one by one, under their own hashes.
-MANY_ZONES = 1_000
 _PLACE = np.uint64((1 << 24) - 1)
 #: A run of windows is one number: its first start, the way from there to the anchor, and the
 #: number of further starts, the last two in so many bits each.
@@ -92,45 +90,60 @@ def _zones(length: int):
     return find
 
 
-def _pieces(text: bytes, run: int, length: int) -> Iterator[tuple[int, int, bytes]]:
-    """The bytes of a zone's windows in up to two parts: (key, first start, bytes).
+_ZONES = pa.schema([("bundle", pa.int64()), ("docs", pa.binary()), ("runs", pa.binary()), ("bytes", pa.binary())])
 
-    Very many texts may share an anchor, such as a common line, and yet no window. So the key that
-    brings equal windows together has half of the rest of a window, too: what precedes the anchor
-    for windows that reach far back, and what follows it for the others.
-    """
-    first, half = run >> 2 * _BITS, (length - ANCHOR_BYTES) // 2
-    at, last = first + (run >> _BITS & _LOW), first + (run & _LOW)
-    for a, b, common in ((first, min(last, at - half), text[max(0, at - half):at + ANCHOR_BYTES]),
-                         (max(first, at - half + 1), last, text[at:at + length - half])):
-        if a <= b:
-            yield xxh3_64_intdigest(common) - (1 << 63), a, text[a:b + length]
 
+def _bundles(length: int, bundle_windows: int):
+    """Bundles of zones with their bytes, from (doc, text, runs asked for, row number)."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, runs, parts, held, number = [], [], [], 0, None
 
-def _zone_bytes(length: int):
-    """Finds the parts of zones by key, and the windows of crowded zones by hash, without bytes.
+        def bundle() -> pa.RecordBatch:
+            row = {"bundle": number, "docs": packed(np.array(docs, np.int64)), "runs": packed(np.array(runs, np.int64)),
+                   "bytes": b"".join(parts)}
+            return pa.RecordBatch.from_pylist([row], schema=_ZONES)
 
-    One passage in very many texts would bring all its windows to one task. By their own
-    hashes equal windows still meet, and the others spread over all tasks.
-    """
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, asked, crowded in zip(*(c.to_pylist() for c in batch.columns)):
-                for run in crowded:
-                    first, n = run >> 2 * _BITS, (run & _LOW) + 1
-                    at = np.arange(n)
-                    keys = rolled(text[first:first + n - 1 + length]).stretches(at, at + length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array(np.full(n, doc, np.int64)), pa.array(first + at),
-                         pa.nulls(n, pa.binary())], names=["common", "doc", "start", "bytes"])
-                if not asked:
-                    continue
-                keys, starts, parts = zip(*(p for run in asked for p in _pieces(text, run, length)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array([doc] * len(keys), pa.int64()),
-                     pa.array(starts, pa.int64()), pa.array(parts, pa.binary())],
-                    names=["common", "doc", "start", "bytes"])
-    return fetch
+            for doc, text, asked, row in zip(*batch.columns):
+                number = row.as_py() if number is None else number
+                doc, text = doc.as_py(), text.as_py()
+                for run in asked.as_py():
+                    first = run >> 2 * _BITS
+                    docs.append(doc)
+                    runs.append(run)
+                    parts.append(text[first:first + (run & _LOW) + length])
+                    held += (run & _LOW) + 1
+                    if held >= bundle_windows:
+                        yield bundle()
+                        docs, runs, parts, held, number = [], [], [], 0, number + 1
+        if docs:
+            yield bundle()
+    return gather
+
+
+def _suffixes(runs: np.ndarray, joined: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of a bundle's zones: its hash, the number of its zone, and its place there."""
+    counts = (runs & _LOW) + 1
+    zone = np.repeat(np.arange(len(runs)), counts)
+    within = np.arange(len(zone)) - np.repeat(np.cumsum(counts) - counts, counts)
+    sizes = counts + length - 1
+    place = within + np.repeat(np.cumsum(sizes) - sizes, counts)
+    return rolled(joined).stretches(place, place + length), zone, within
+
+
+def _suffix_arrays(length: int, slots: int):
+    """The suffix array of each bundle, cut into slots by ranges of the hashes that order it."""
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, _, runs, joined in zip(*(c.to_pylist() for c in batch.columns)):
+                keys, counts = np.unique(_suffixes(unpacked(runs, np.int64), joined, length)[0], return_counts=True)
+                slot, parts = dealt(keys, slots)
+                # Steps from hash to hash are smaller than the hashes.
+                yield pa.RecordBatch.from_pydict({
+                    "slot": slot, "bundle": np.full(len(slot), bundle),
+                    "suffixes": pa.array([packed(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                    "repeated": pa.array([np.packbits(counts[p] > 1).tobytes() for p in parts], pa.binary())})
+    return sort
 
 
 class SuffixLevels:
@@ -164,44 +177,46 @@ class SuffixLevels:
         self.levels.append((keys, number))
 
 
-def _matches(length: int):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, docs, starts = SuffixLevels(), [], []
-        for batch in batches:
-            alone = batch.filter(batch.column(3).is_null())
-            if alone.num_rows:
-                index.add(alone.column(0).to_numpy().view(np.uint64))
-                docs.append(alone.column(1).to_numpy())
-                starts.append(alone.column(2).to_numpy())
-            batch = batch.filter(batch.column(3).is_valid())
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                texts = part.column(3).to_pylist()
-                sizes = np.array([len(t) for t in texts])
-                counts = sizes - length + 1
-                # The place of every window in the joined texts, and in its own document.
-                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                place = within + np.repeat(np.cumsum(sizes) - sizes, counts)
-                index.add(rolled(b"".join(texts)).stretches(place, place + length))
-                docs.append(np.repeat(part.column(1).to_numpy(), counts))
-                starts.append(within + np.repeat(part.column(2).to_numpy(), counts))
-        if docs:
-            hit = index.matched[:index.size]
-            doc, start = np.concatenate(docs)[hit], np.concatenate(starts)[hit]
-            order = np.lexsort((start, doc))
-            doc, start = doc[order], start[order]
-            new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
-                                                 | (start[1:] >> _BITS > start[:-1] >> _BITS)])[:len(doc)])
-            last = np.append(new[1:], len(doc))[:len(new)] - 1
-            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(start[new] << 2 * _BITS | start[last] - start[new])],
-                                             names=["doc", "run"])
-    return scan
-
-
-def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
+def _merge_scanned(arrays: pa.Table) -> pa.Table:
+    """Which suffixes of each bundle have an equal in their bundle or in another, for one slot."""
+    index, sizes = SuffixLevels(), []
+    for suffixes in arrays["suffixes"].to_pylist():
+        keys = np.cumsum(unpacked(suffixes, np.uint64), dtype=np.uint64)
+        index.add(keys)
+        sizes.append(len(keys))
+    ends = np.cumsum(sizes)
+    repeated = [np.unpackbits(np.frombuffer(r, np.uint8), count=n).astype(bool) for r, n in zip(arrays["repeated"].to_pylist(), sizes)]
+    matched = [np.packbits(index.matched[end - n:end] | own).tobytes() for end, n, own in zip(ends, sizes, repeated)]
+    return pa.table({"bundle": arrays["bundle"], "slot": arrays["slot"], "size": pa.array(sizes, pa.int64()),
+                     "matched": pa.array(matched, pa.binary())})
+
+
+def _runs(length: int):
+    """The matched windows of a bundle, neighbours joined to runs."""
+    def join(left: pa.Table, right: pa.Table) -> pa.Table:
+        zones_of = left.to_pylist()[0]
+        runs, docs = unpacked(zones_of["runs"], np.int64), unpacked(zones_of["docs"], np.int64)
+        keys, zone, within = _suffixes(runs, zones_of["bytes"], length)
+        found = right.sort_by("slot")
+        matched = np.concatenate([np.unpackbits(np.frombuffer(m, np.uint8), count=n)
+                                  for m, n in zip(found["matched"].to_pylist(), found["size"].to_pylist())]).astype(bool)
+        hit = matched[np.unique(keys, return_inverse=True)[1]]
+        doc, start = docs[zone[hit]], (runs >> 2 * _BITS)[zone[hit]] + within[hit]
+        order = np.lexsort((start, doc))
+        doc, start = doc[order], start[order]
+        new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+                                             | (start[1:] >> _BITS > start[:-1] >> _BITS)])[:len(doc)])
+        last = np.append(new[1:], len(doc))[:len(new)] - 1
+        return pa.table({"doc": doc[new], "run": start[new] << 2 * _BITS | start[last] - start[new]})
+    return join
+
+
+def repeated_runs(docs: DataFrame, length: int = 400, bundle_windows: int = 1_000_000,
+                  slot_windows: int = 2_000_000) -> DataFrame:
     """Runs of starts of ``length``-byte strings that also start elsewhere: (doc long, run long).
 
-    ``docs`` has (doc long, text binary) without nulls.
+    ``docs`` has (doc long, text binary) without nulls. Batches have about ``bundle_windows`` suffixes, and about
+    ``slot_windows`` of all batches meet in a task.
     """
     if not 2 * ANCHOR_BYTES <= length <= _LOW:
         raise ValueError(f"length must be from {2 * ANCHOR_BYTES} to {_LOW}")
@@ -212,19 +227,24 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
         "repeated": F.col("repeated") | (F.count("*").over(same) > 1),
         "turn": F.row_number().over(same.orderBy("doc", "run"))}).withColumn(
         "several", F.sum((F.col("turn") == 1).cast("int")).over(here))
-    judged = judged.select("doc", "run", "repeated", ((F.col("several") > 1) & (F.col("turn") == 1)).alias("asked"),
-                           (F.col("several") > MANY_ZONES).alias("crowded"))
+    judged = judged.select("doc", "run", "repeated", ((F.col("several") > 1) & (F.col("turn") == 1)).alias("asked"))
     judged = judged.where("repeated or asked").checkpoint()
-    asked = judged.where("asked").groupBy("doc").agg(
-        F.collect_list(F.when(~F.col("crowded"), F.col("run"))).alias("asked"),
-        F.collect_list(F.when(F.col("crowded"), F.col("run"))).alias("crowded"))
-    pieces = split_by_ids(docs, asked, "doc")[0].join(asked, "doc").select("doc", "text", "asked", "crowded").mapInArrow(
-        _zone_bytes(length), "common long, doc long, start long, bytes binary")
-    matched = pieces.repartition("common").mapInArrow(_matches(length), "doc long, run long")
+    asked = judged.where("asked").groupBy("doc").agg(F.collect_list("run").alias("asked"))
+    windows = judged.where("asked").agg(F.sum(F.col("run").bitwiseAND(F.lit(_LOW)) + 1)).first()[0] or 0
+    folder = f"{work_folder(docs.sparkSession, 'suffixes')}/zones"
+    split_by_ids(docs, asked, "doc")[0].join(asked, "doc").select(
+        "doc", "text", "asked", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        _bundles(length, bundle_windows), "bundle long, docs binary, runs binary, bytes binary").write.parquet(folder)
+    bundles = docs.sparkSession.read.parquet(folder)
+    arrays = bundles.mapInArrow(_suffix_arrays(length, max(1, windows // slot_windows)),
+                                "slot long, bundle long, suffixes binary, repeated binary")
+    scanned = arrays.groupBy("slot").applyInArrow(_merge_scanned, "bundle long, slot long, size long, matched binary")
+    matched = bundles.groupBy("bundle").cogroup(scanned.groupBy("bundle")).applyInArrow(_runs(length), "doc long, run long")
     return judged.where("repeated").select("doc", "run").unionAll(matched)
 
 
-def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = 400) -> DataFrame:
+def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = 400,
+                    **sizes: int) -> DataFrame:
     """Every document without the bytes of strings that occur elsewhere.
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept binary). A byte goes if a string of ``length``
@@ -235,7 +255,7 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     rows = docs.select(column(docs, id_col).cast("long").alias("doc"),
                        F.coalesce(column(docs, text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
-    runs = repeated_runs(rows.where("doc is not null"), length).groupBy("doc").agg(
+    runs = repeated_runs(rows.where("doc is not null"), length, **sizes).groupBy("doc").agg(
         F.collect_list("run").alias("runs")).checkpoint()
     some, none = split_by_ids(rows, runs, "doc")
     rows = some.join(runs, "doc", "left").unionByName(none.withColumn("runs", F.lit(None).cast("array<bigint>")))
