@@ -19,12 +19,3 @@ def round_half_even(x: Column, digits: int = 2) -> Column:
     """
     scale = float(10 ** digits)
     return F.rint(x * F.lit(scale)) / F.lit(scale)
-
-
-def grouped(x: Column, decimals: int) -> Column:
-    """A number with ``decimals`` places and a comma between groups of three digits.
-
-    ``format_number`` rounds half-even on the exact decimal value of the
-    double, so 0.125 (stored just above 1/8? no: exactly 1/8) keeps ties to even.
-    """
-    return F.format_number(x, decimals)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -33,3 +33,23 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     place = F.col(name).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     offset = F.element_at(F.lit(offsets).cast("array<bigint>"), (part + 1).cast("int"))
     return placed.withColumn(name, (offset + place + 1).cast("int"))
+
+
+def with_running_total(df: DataFrame, order: list[Column], amount: str, name: str = "total",
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over this row and all before it when ``df`` is sorted by ``order``.
+
+    Rows should be unique in the order, since equal ones lie in one partition. Each partition is summed
+    alone; one sum per partition reaches the driver and returns as the others' offset.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = {r["_range"]: r["s"] for r in placed.groupBy("_range").agg(F.sum(amount).alias("s")).collect()}
+    offsets, running = [], 0
+    for p in range(max(sums, default=0) + 1):
+        offsets.append(running)
+        running += sums.get(p, 0)
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_range") + 1)
+    so_far = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
+    return placed.withColumn(name, offset + so_far).drop("_range")

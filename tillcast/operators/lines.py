@@ -9,10 +9,14 @@ pruned from it.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import utc_date
+from ..session import work_folder
 from ..sources.star import Star
 
 
@@ -21,6 +25,21 @@ def dedupe_lines(fact_sales: DataFrame) -> DataFrame:
     return fact_sales.dropDuplicates(["line_id"])
 
 
+def lines_once(star: Star) -> Star:
+    """The star with each line stored once, in buckets by ``line_id``.
+
+    For runs that read the fact several times: the fact is shuffled by ``line_id`` here, and
+    ``dedupe_lines`` then works within the buckets, without a shuffle. The table's files lie below the
+    shared work folder, and its name belongs to this run alone.
+    """
+    spark = star.fact_sales.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"sales_lines_{uuid.uuid4().hex}"
+    (star.fact_sales.repartition(buckets, "line_id").dropDuplicates(["line_id"])
+     .write.format("parquet").bucketBy(buckets, "line_id").option("path", work_folder(spark, "sales_lines")).saveAsTable(name))
+    return replace(star, fact_sales=spark.table(name))
+
+
 def known_days(dim_date: DataFrame) -> DataFrame:
     """Calendar rows with a real date (drops the unknown-day member)."""
     return dim_date.where(F.col("full_date").isNotNull()).select("date_id", "full_date")

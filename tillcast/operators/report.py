@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even
-from ..functions.ordering import with_position
+from ..functions.ordering import with_running_total
 
 PROFILE_METRICS = ["revenue_per_day", "units_per_day", "avg_basket_size", "avg_basket_value",
                    "profit_margin", "total_stock", "n_products_sold"]
@@ -80,8 +80,9 @@ def _interpolated(value_at, n, p: float):
 def _quartiles(values: DataFrame, approximate: bool) -> DataFrame:
     """q1, median and q3 per (cluster, metric), with the number of stores.
 
-    Exact quartiles come from the global order of all values: ranks are positions less the first
-    position of the group, so no task holds a whole cluster. Estimated ones come from one quantile
+    Exact quartiles come from the global order of the distinct values, each with its number of stores:
+    a value's ranks follow from the running total of those. So no task holds a whole cluster, nor all
+    the stores that share one value. Estimated ones come from one quantile
     sketch per group, read at ``RANK_STEPS`` even ranks; up to that many stores each rank is exact.
     """
     keys = ["cluster", "metric"]
@@ -97,13 +98,15 @@ def _quartiles(values: DataFrame, approximate: bool) -> DataFrame:
         return stores.join(sketch, keys).select(*keys, "n_stores", *[
             _interpolated(value_at, F.col("n"), p).alias(name)
             for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
-    order = [F.col("cluster"), F.col("metric"), F.col("value")]
-    ranked = with_position(values.where("value is not null").select(*keys, "value"), order)
-    firsts = ranked.groupBy(*keys).agg(F.min("position").alias("first"))
-    placed = ranked.join(stores.join(firsts, keys), keys).withColumn("rank", F.col("position") - F.col("first"))
+    counted = values.where("value is not null").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("equal"))
+    ranked = with_running_total(counted, [F.col(c) for c in (*keys, "value")], "equal", "upto")
+    before = F.col("upto") - F.col("equal")
+    firsts = ranked.groupBy(*keys).agg(F.min(before).alias("first"))
+    placed = ranked.join(stores.join(firsts, keys), keys)
 
     def value_at(rank):
-        return F.max(F.when(F.col("rank") == rank, F.col("value")))
+        place = rank + F.col("first")
+        return F.max(F.when((place >= before) & (place < F.col("upto")), F.col("value")))
 
     return placed.groupBy(*keys, "n_stores", "n").agg(*[
         _interpolated(value_at, F.col("n"), p).alias(name)

@@ -131,8 +131,16 @@ def silhouette_estimate(points: DataFrame, labelled: DataFrame, tolerance: float
     return _score_sample(ranked, labelled, max(PILOT, needed))
 
 
+#: A task adds up the distances to so many stores, many more than there are clusters.
+STORES_PER_TASK = 100_000
+
+
 def _score_sample(ranked: DataFrame, labelled: DataFrame, sample_size: int) -> DataFrame:
-    """Scores of the stores with the least hashes; each task adds up distances to its own stores."""
+    """Scores of the stores with the least hashes; each task adds up distances to its own stores.
+
+    Every task gives one sum per sampled store and cluster, so their number follows that of the stores.
+    """
+    tasks = -(-ranked.count() // STORES_PER_TASK)
     sample = ranked.orderBy("_h", "store_id").limit(sample_size).select("store_id", "z").collect()
     ids = np.array([r["store_id"] for r in sample], dtype=np.int64)
     z = np.vstack([np.asarray(r["z"], dtype=float) for r in sample]) if sample else np.empty((0, 0))
@@ -158,6 +166,6 @@ def _score_sample(ranked: DataFrame, labelled: DataFrame, sample_size: int) -> D
                                     "cluster": np.tile(seen.astype(np.int32), len(ids)),
                                     "dsum": sums[q][:, seen].reshape(-1), "cnt": np.tile(counts[q][seen], len(ids))})
 
-    sums = (ranked.select("store_id", "z", "labels").mapInPandas(score, _SUM_SCHEMA)
+    sums = (ranked.select("store_id", "z", "labels").repartition(max(1, tasks)).mapInPandas(score, _SUM_SCHEMA)
             .groupBy("store_id", "q", "cluster").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt")))
     return _scores(sums, labelled)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import forecast as fc
 from ..operators import series as ser
-from ..operators.lines import latest_inventory
+from ..operators.lines import latest_inventory, lines_once
 from ..operators.reconcile import reconcile
 from ..operators.reporting import product_weights, replenishment
 from ..session import ensure_checkpoint_dir, work_folder
@@ -320,11 +320,11 @@ def forecast_rolling_origin(spark: SparkSession, root: str) -> DataFrame:
 def forecast_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The forecasting job: overall, category and backtest outputs in one new run folder.
 
-    The tables are read once; each output is materialised once in the
-    checkpoint folder and then written, so its CSV and its row count agree.
-    A rerun always gets a new folder.
+    The fact is deduplicated once for all outputs; each output is materialised
+    once in the checkpoint folder and then written, so its CSV and its row
+    count agree. A rerun always gets a new folder.
     """
-    star = load_star(spark, root)
+    star = lines_once(load_star(spark, root))
     folder = _run_folder(spark, out_root)
     outputs = {
         "forecast_results": (overall_forecast_frame(ser.daily_sales(star)), "date"),

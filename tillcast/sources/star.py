@@ -120,19 +120,6 @@ def load_star(spark: SparkSession, root: str, validate: bool = True) -> Star:
     return Star(**{name: read_table(spark, root, name, validate) for name in SCHEMAS})
 
 
-def star_from_frames(spark: SparkSession, frames: dict) -> Star:
-    """Build a star from in-memory rows or DataFrames, cast to the declared schema."""
-    out = {}
-    for name, schema in SCHEMAS.items():
-        value = frames.get(name, [])
-        if isinstance(value, DataFrame):
-            df = value.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-        else:
-            df = spark.createDataFrame(value, schema)
-        out[name] = df
-    return Star(**out)
-
-
 def load_summary(star: Star) -> DataFrame:
     """One row per table: its name, stored row count and column count."""
     parts = []
