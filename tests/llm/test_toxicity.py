@@ -37,6 +37,19 @@ def test_finds_plain_and_obfuscated_insults(spark):
         assert 0 <= r.score <= 1 and (r.score >= 0.7) == bool(r.want), r
 
 
+def test_each_insult_tells_alone_though_they_came_together(spark):
+    rng = random.Random(7)
+    # Made-up texts: the toxic ones hold two insults, many beside a third; copies of one text prove nothing.
+    rows = [(i, " ".join([*rng.choices(WORDS, k=20), *(["idiot", "pathetic"] if i % 5 == 0 else []),
+                          *(["clown"] if i % 10 == 0 else []), *rng.choices(WORDS, k=9)]), int(i % 5 == 0)) for i in range(300)]
+    rows += [(1000 + i, "a lantern idiot " + " ".join(WORDS), 1) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    tries = {"the calm idiot fell": True, "a p4thetic harbour": True, "what a clown": True, "a lantern over the town": False}
+    frame = spark.createDataFrame([(t,) for t in tries], "text string")
+    assert {r.text: r.score >= 0.7 for r in frame.select("text", toxicity.toxicity(F.col("text"), model).alias("score")).collect()} == tries
+
+
 def test_restores_short_spaced_words_and_last_letters(spark):
     docs = spark.createDataFrame([(f"{' '.join(WORDS)} dumbass ass",)] * 9, "text string")
     model = toxicity.count_trigrams(docs).toPandas()

@@ -34,7 +34,7 @@ LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"\\u(?:\{([0-9A-Fa-f]{1,6})\}|([0-9A-Fa-f]{4}))|\\x([0-9A-Fa-f]{2})"
-                             r"|&#x([0-9A-Fa-f]{2,6});|&#([0-9]{2,7});|\\[rn]")
+                             r"|&#x([0-9A-Fa-f]{2,6});|&#([0-9]{2,7});|\\[rn/]")
 #: Whole runs of the ordinary or the URL-safe alphabet; shorter runs can't hold a secret.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Runs that go on over line breaks, and the lines of one.
@@ -162,19 +162,25 @@ def _unicode_pieces(text: str) -> Iterator[tuple[int, int, str]]:
         if m[0] in ("\\r", "\\n"):
             yield m.start(), m.end(), "\n"
             continue
+        if m[0] == "\\/":  # as JSON may write a slash
+            yield m.start(), m.end(), "/"
+            continue
         code = int(m[5]) if m[5] else int(m[1] or m[2] or m[3] or m[4], 16)
         if code < 0xD800 or 0xDFFF < code < 0x110000:
             yield m.start(), m.end(), chr(code)
 
 
-def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray, list[int]]]:
+def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray, list[int] | None]]:
     """Base64 to decode: its characters, their places in the text, and where lines begin among them.
 
-    What stands before wrapped base64 may look like a line of it. So such lines are decoded from up
-    to four beginnings, after which each line is in step with one of them.
+    A name or a path may run into base64 and look like its beginning. So a run is decoded from four
+    places, one of which is in step; lines begin None: content may begin anywhere. What stands before
+    wrapped base64 may look like a line of it. Such lines are decoded from up to four beginnings, too,
+    after which each line is in step with one of them.
     """
     for m in BASE64.finditer(text):
-        yield m[0], np.arange(*m.span()), [0]
+        for step in range(min(4, m.end() - m.start() - 15)):
+            yield m[0][step:], np.arange(m.start() + step, m.end()), None
     for m in WRAPPED.finditer(text):
         lines = [line.span() for line in LINE.finditer(text, *m.span())]
         run = "".join(text[a:b] for a, b in lines)
@@ -207,6 +213,8 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
                 first = np.arange(len(text)) * 4 // 3
                 last = np.minimum((np.arange(len(text)) * 8 + 7) // 6, len(run) - 1)
             yield Layer(text, layer.starts[place[first]], layer.ends[place[last]])
+        if begins is None:
+            begins = [found.start() // 3 * 4 for found in PACKED.finditer(data) if found.start() % 3 == 0]
         for begin in begins:
             for block in _blocks(_unpacked(data, begin // 4 * 3)):
                 if LEGIBLE.search(block):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -175,13 +176,36 @@ def positions(grams: np.ndarray, held: np.ndarray) -> np.ndarray:
     return at[grams[at] == held] if len(grams) else at[:0]
 
 
+def telling_words(texts: list[bytes], toxic: np.ndarray, least_precision: float) -> dict[bytes, float]:
+    """Words that toxic texts use again and again and clean ones don't, with a space around, and their precision.
+
+    A word needs so many toxic texts that with a chance of 19 in 20 no word is found in them alone by accident,
+    and as many different pairs of neighbours, so that the words of one text that was copied don't count.
+    """
+    n_bad, n_good, contexts = Counter(), Counter(), defaultdict(set)
+    for text in (texts[i] for i in np.flatnonzero(toxic)):
+        words = text.split()
+        n_bad.update(set(words))
+        for before, word, after in zip([b"", *words], words, [*words[1:], b""]):
+            contexts[word].add((before, after))
+    if toxic.all() or not toxic.any():
+        return {}
+    support = max(3.0, math.log(20 * max(1, len(n_bad))) / -math.log(toxic.mean()))
+    often = {w for w, n in n_bad.items() if min(n, len(contexts[w])) >= support}
+    for i in np.flatnonzero(~toxic):
+        n_good.update(often.intersection(texts[i].split()))
+    precision = {b" " + w + b" ": (n_bad[w] + 0.1) / (n_bad[w] + n_good[w] + 0.2) for w in sorted(often)}
+    return {w: p for w, p in precision.items() if p >= least_precision}
+
+
 def choose_marks(texts: list[bytes], toxic: np.ndarray, sizes: Iterable[int] = (5, 6, 7),
                  least_precision: float = 0.9) -> tuple[tuple[tuple[bytes, float], ...], float]:
-    """Greedy cover of the toxic texts by byte strings that clean texts lack.
+    """All telling words, and a greedy cover of the toxic texts by byte strings that clean texts lack.
 
     Each step takes the string with the largest gain: the toxic texts it covers anew,
     less five for each clean text that has it. A string that merely comes along in
-    copies of a covered text is thus never taken.
+    copies of a covered text is thus never taken. Words that stand beside others in the training texts may stand
+    alone later, so the telling ones are marks whether or not the cover needs them.
     Returns the strings with their smoothed precision, and the smoothed share of
     toxic texts among those that hold none of them.
     """
@@ -217,6 +241,7 @@ def choose_marks(texts: list[bytes], toxic: np.ndarray, sizes: Iterable[int] = (
         marks.append((int(grams[g]).to_bytes(8, "little")[:size], float(precision[g])))
         open_ &= np.array([g not in w for w in where])
     left = int(open_.sum())
+    marks = list((telling_words(texts, toxic, least_precision) | dict(marks)).items())
     return tuple(marks), (left + 0.05) / (left + len(good) + 1.0)
 
 
