@@ -182,16 +182,20 @@ def telling_words(texts: list[bytes], toxic: np.ndarray, least_precision: float)
     A word needs so many toxic texts that with a chance of 19 in 20 no word is found in them alone by accident,
     and as many different pairs of neighbours, so that the words of one text that was copied don't count.
     """
-    n_bad, n_good, contexts = Counter(), Counter(), defaultdict(set)
-    for text in (texts[i] for i in np.flatnonzero(toxic)):
-        words = text.split()
-        n_bad.update(set(words))
-        for before, word, after in zip([b"", *words], words, [*words[1:], b""]):
-            contexts[word].add((before, after))
     if toxic.all() or not toxic.any():
         return {}
+    bad = [texts[i] for i in np.flatnonzero(toxic)]
+    n_bad, n_good, contexts = Counter(), Counter(), defaultdict(set)
+    for text in bad:
+        n_bad.update(set(text.split()))
     support = max(3.0, math.log(20 * max(1, len(n_bad))) / -math.log(toxic.mean()))
-    often = {w for w, n in n_bad.items() if min(n, len(contexts[w])) >= support}
+    n_bad = {w: n for w, n in n_bad.items() if n >= support}
+    for text in bad:
+        words = text.split()
+        for before, word, after in zip([b"", *words], words, [*words[1:], b""]):
+            if word in n_bad and len(contexts[word]) < support:
+                contexts[word].add(hash((before, after)))
+    often = {w for w, seen in contexts.items() if len(seen) >= support}
     for i in np.flatnonzero(~toxic):
         n_good.update(often.intersection(texts[i].split()))
     precision = {b" " + w + b" ": (n_bad[w] + 0.1) / (n_bad[w] + n_good[w] + 0.2) for w in sorted(often)}
@@ -209,6 +213,7 @@ def choose_marks(texts: list[bytes], toxic: np.ndarray, sizes: Iterable[int] = (
     Returns the strings with their smoothed precision, and the smoothed share of
     toxic texts among those that hold none of them.
     """
+    telling = telling_words(texts, toxic, least_precision)
     bad, good = np.flatnonzero(toxic), np.flatnonzero(~toxic)
     support = max(3, len(bad) // 200)
     marks: list[tuple[bytes, float]] = []
@@ -241,7 +246,7 @@ def choose_marks(texts: list[bytes], toxic: np.ndarray, sizes: Iterable[int] = (
         marks.append((int(grams[g]).to_bytes(8, "little")[:size], float(precision[g])))
         open_ &= np.array([g not in w for w in where])
     left = int(open_.sum())
-    marks = list((telling_words(texts, toxic, least_precision) | dict(marks)).items())
+    marks = list((telling | dict(marks)).items())
     return tuple(marks), (left + 0.05) / (left + len(good) + 1.0)
 
 
