@@ -171,8 +171,8 @@ def test_l1_solver_matches_sign_enumeration():
             b[keep] = np.linalg.solve(A[np.ix_(keep, keep)], (c - lam * s)[keep])
             if np.all(np.sign(b[l1]) == np.array(signs)):
                 best = min(best, objective(b))
-        got = tm._solve_fixed_sigma(G, c, ridge, l1, lam, np.linalg.solve(A + np.eye(7), c))
-        assert objective(got) <= best + 1e-9 * max(1.0, abs(best))
+        got, solved = tm._solve_fixed_sigma(G, c, ridge, l1, lam, np.linalg.solve(A + np.eye(7), c))
+        assert solved and objective(got) <= best + 1e-9 * max(1.0, abs(best))
 
 
 def test_rolling_origin_per_series_matches_shortened_backtests(spark):
@@ -195,3 +195,17 @@ def test_rolling_origin_per_series_matches_shortened_backtests(spark):
             np.testing.assert_allclose(part["yhat"].to_numpy(float), plain["yhat"].to_numpy(float),
                                        rtol=1e-9, equal_nan=True)
             assert (part["cutoff"] == kept[-6][1]).all()
+
+
+def test_fit_says_whether_it_converged(spark, monkeypatch):
+    dates, y, _ = planted(400, seed=4)
+    panel = spark.createDataFrame([(d, float(v)) for d, v in zip(dates, y)], "ds date, y double")
+    assert [r.converged for r in fc.forecast_fit(panel, []).collect()] == [True]
+    # Both penalised terms belong in the solution, and each step brings in one.
+    problem = np.eye(3), np.array([1.0, 5.0, 4.0]), np.zeros(3), np.array([1, 2]), 1.0, np.zeros(3)
+    short, solved = tm._solve_fixed_sigma(*problem, max_steps=2)
+    assert not solved and short.tolist() == [1, 4, 0]
+    best, solved = tm._solve_fixed_sigma(*problem)
+    assert solved and best.tolist() == [1, 4, 3]
+    monkeypatch.setattr(tm, "_solve_fixed_sigma", lambda *args: (args[-1], False))
+    assert not tm.fit_series(np.array([(d - EPOCH).days for d in dates]), y)["converged"]

@@ -60,3 +60,24 @@ def test_transfers_move_all_they_can_in_few_moves(spark):
         assert n[p] == 0 or n[p] < len(have) + len(need)
     left = {(r.store_id, r.product_id): r.order_units for r in tr.remaining_orders(plan, moves).collect()}
     assert left == {k: v - taken[k] for k, v in short.items() if v > taken[k]}
+
+
+def test_young_stores_follow_the_established_ones(spark):
+    # Made-up sales: store 2 sells a quarter of store 1 and opened late, store 3 has no known units.
+    start = dt.date(2021, 1, 1)
+    old = [1000 + 400 * ((start + dt.timedelta(days=i)).weekday() == 5) for i in range(900)]
+
+    def forecast(times: int, stores=(1, 2, 3)):
+        rows = [(1, start + dt.timedelta(days=i), v) for i, v in enumerate(old)]
+        rows += [(2, start + dt.timedelta(days=i), times * v // 4) for i, v in enumerate(old) if i >= 600]
+        rows += [(3, start + dt.timedelta(days=800), None)]
+        days = spark.createDataFrame([r for r in rows if r[0] in stores], "store_id long, ds date, units_sold long")
+        return {(r.store_id, r.ds): (r.share, r.yhat) for r in tr.new_store_forecast(days).collect()}
+
+    once, twice = forecast(1), forecast(2)
+    ahead = [start + dt.timedelta(days=900 + i) for i in range(90)]
+    assert set(once) == {(s, d) for s in (2, 3) for d in ahead}
+    for d in ahead:
+        assert once[2, d] == (pytest.approx(0.25), pytest.approx(350 if d.weekday() == 5 else 250, rel=0.05))
+        assert twice[2, d] == pytest.approx([2 * v for v in once[2, d]]) and once[3, d] == twice[3, d] == (None, None)
+    assert set(forecast(1, stores=(2,)).values()) == {(None, None)} and forecast(1, stores=()) == {}

@@ -78,11 +78,12 @@ def _solve_fixed_sigma(G, c, ridge, l1_idx, lam, b0, max_steps=None):
     has that sign, so the objective falls at every step. It ends when every
     zero coordinate satisfies |gradient| <= lam. ``b0`` (the previous
     solution, whose signs rarely change between noise updates) is the start.
+    Returns the point and whether it is the minimiser, which it isn't when the steps ran out.
     """
     A = G + np.diag(ridge)
     p = len(c)
     if len(l1_idx) == 0:
-        return np.linalg.solve(A + 1e-12 * np.eye(p), c)
+        return np.linalg.solve(A + 1e-12 * np.eye(p), c), True
     is_l1 = np.zeros(p, dtype=bool)
     is_l1[l1_idx] = True
     b = np.asarray(b0, dtype=float).copy()
@@ -97,7 +98,7 @@ def _solve_fixed_sigma(G, c, ridge, l1_idx, lam, b0, max_steps=None):
         try:
             target[idx] = np.linalg.solve(A[np.ix_(idx, idx)], c[idx] - lam * sign[idx])
         except np.linalg.LinAlgError:
-            return b
+            return b, False
         bad = idx[is_l1[idx] & (sign[idx] * target[idx] <= 0.0)]
         if bad.size:
             frac = b[bad] / (b[bad] - target[bad])
@@ -111,15 +112,15 @@ def _solve_fixed_sigma(G, c, ridge, l1_idx, lam, b0, max_steps=None):
         b = target
         zero = np.flatnonzero(is_l1 & ~active)
         if zero.size == 0:
-            return b
+            return b, True
         g = c[zero] - A[zero] @ b
         excess = np.abs(g) - lam
         j = int(np.argmax(excess))
         if excess[j] <= lam * 1e-9 + 1e-12:
-            return b
+            return b, True
         sign[zero[j]] = np.sign(g[j])
         active[zero[j]] = True
-    return b
+    return b, False
 
 
 def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
@@ -158,7 +159,7 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
                                                                        np.zeros(p - 2 - S)]), c)
     for _ in range(200):
         lam = sigma2 / CHANGEPOINT_PRIOR
-        b = _solve_fixed_sigma(G, c, sigma2 * ridge_base, l1_idx, lam, b)
+        b, solved = _solve_fixed_sigma(G, c, sigma2 * ridge_base, l1_idx, lam, b)
         rss = max(yy - 2.0 * float(c @ b) + float(b @ G @ b), 0.0)
         # d/dsigma of n log sigma + RSS / (2 sigma^2) + sigma^2 / (2 s0^2) is zero at:
         new_sigma2 = max((math.sqrt(n * n + 4.0 * rss / SIGMA_PRIOR ** 2) - n) * SIGMA_PRIOR ** 2 / 2.0,
@@ -182,6 +183,7 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
         "weekly": b[2 + S + 2 * YEARLY_ORDER:].tolist(),
         "sigma": math.sqrt(sigma2),
         "delta_scale": float(np.mean(np.abs(deltas))) + 1e-8 if S else 1e-8,
+        "converged": solved and done,
     }
 
 

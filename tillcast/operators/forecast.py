@@ -50,6 +50,7 @@ PARAM_FIELDS = [
     T.StructField("weekly", T.ArrayType(T.DoubleType())),
     T.StructField("sigma", T.DoubleType()),
     T.StructField("delta_scale", T.DoubleType()),
+    T.StructField("converged", T.BooleanType()),
 ]
 PARAM_COLUMNS = [f.name for f in PARAM_FIELDS]
 EPOCH = _dt.date(1970, 1, 1)
@@ -92,6 +93,7 @@ def _fit_group(key_names: list[str]):
                 "changepoints": _padded(params["changepoints"]), "deltas": _padded(params["deltas"]),
                 "yearly": params["yearly"], "weekly": params["weekly"],
                 "sigma": params["sigma"], "delta_scale": params["delta_scale"],
+                "converged": params["converged"],
             })
         return pd.DataFrame([row])
     return fit
@@ -112,7 +114,8 @@ def forecast_fit(panel: DataFrame, keys: list[str], ds: str = "ds", y: str = "y"
     """Fit every series of a long panel; one parameter row per series key.
 
     NULL values are left out of the fit. A series with fewer than two values
-    gets status 'too_short' and NULL parameters. Only the key, date and value
+    gets status 'too_short' and NULL parameters. ``converged`` is false where the fit ran out
+    of steps; its parameters are usable but not the best ones. Only the key, date and value
     columns enter the Python workers.
     """
     panel, key_cols = _with_key(panel, keys)

@@ -9,6 +9,7 @@ from ..functions.ordering import with_running_total
 from ..functions.timeutil import utc_date
 from ..session import ensure_checkpoint_dir
 from ..sources.star import Star
+from .forecast import forecast_fit, forecast_predict
 from .lines import dedupe_lines, known_days, latest_inventory, priced_products
 
 MONEY = "decimal(38,2)"
@@ -133,6 +134,32 @@ def opening_impact(store_days: DataFrame, stores: DataFrame, span: int = 90) ->
                                           "others_before", "others_after", ((change - 1) * 100).alias("impact_pct"))
 
 
+def new_store_forecast(store_days: DataFrame, horizon: int = 90, established_days: int = 730) -> DataFrame:
+    """Forecasts of young stores as their share of what the established stores are forecast to sell.
+
+    ``store_days``: (store_id, ds, units_sold). A store is young if it opened fewer than ``established_days`` before
+    the last day of all; its own history can't show the seasons yet. Returns (store_id, ds, share, yhat) for
+    the ``horizon`` days after that last day.
+    """
+    ensure_checkpoint_dir(store_days.sparkSession)
+    days = store_days.select("store_id", "ds", "units_sold").checkpoint()
+    last = F.lit(days.agg(F.max("ds")).first()[0]).cast("date")
+    stores = days.groupBy("store_id").agg(F.min("ds").alias("first"), F.sum("units_sold").alias("units"))
+    is_young = F.datediff(last, "first") < established_days
+    young = stores.where(is_young)
+    total = days.join(stores.where(~is_young), "store_id", "left_semi").groupBy("ds").agg(
+        F.sum("units_sold").alias("total")).checkpoint()
+    # Stores that opened on one day share the sum since then.
+    since = young.select("first").distinct().withColumn("ds", F.explode(F.sequence("first", last))).join(
+        total, "ds").groupBy("first").agg(F.sum("total").alias("total"))
+    asked = young.select("store_id", "first", "units", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("ds"))
+    predicted = forecast_predict(asked.select("ds").distinct(), forecast_fit(total, [], y="total"), []).select(
+        "ds", F.col("yhat").alias("predicted"))
+    share = F.try_divide(F.col("units").cast("double"), F.col("total"))
+    return asked.join(since, "first", "left").join(predicted, "ds").select(
+        "store_id", "ds", share.alias("share"), (share * F.col("predicted")).alias("yhat"))
+
+
 def transfers(plan: DataFrame) -> DataFrame:
     """Units to move between stores so that surplus covers shortage: (product_id, from_store_id, to_store_id, units).
 

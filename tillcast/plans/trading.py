@@ -33,6 +33,11 @@ def opening_impact(spark: SparkSession, root: str) -> DataFrame:
     return tr.opening_impact(store_day_sales(star), star.dim_store)
 
 
+def new_store_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Ninety days of units for stores too young to show the seasons themselves."""
+    return tr.new_store_forecast(store_day_sales(load_star(spark, root)))
+
+
 def stock_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Transfers that cover shortages from other stores' surplus; the orders still needed are written to ``out``."""
     ensure_checkpoint_dir(spark)
