@@ -69,3 +69,13 @@ def test_pivot_columns_sorted_and_filled(spark, odd):
     assert cats == sorted(cats)
     for r in wide.collect():
         assert all(r[f"cat_share_{c}"] is not None for c in cats)
+
+
+def test_pivot_keeps_categories_apart_that_differ_in_letter_case(spark):
+    rows = [(1, "BAKERY", 0.25), (1, "Bakery", 0.75), (2, "bakery", 1.0), (2, "Bakery_2", None), (3, "Tea `x`.y", 1.0)]
+    shares = spark.createDataFrame(rows, "store_id long, category string, cat_share double")
+    wide = feat.category_share_pivot(shares, feat.share_categories(shares))
+    assert wide.columns == ["store_id", "cat_share_BAKERY", "cat_share_Bakery_3", "cat_share_Bakery_2",
+                            "cat_share_Tea `x`.y", "cat_share_bakery_4"]
+    assert sorted(map(tuple, wide.collect())) == [
+        (1, 0.25, 0.75, 0.0, 0.0, 0.0), (2, 0.0, 0.0, 0.0, 0.0, 1.0), (3, 0.0, 0.0, 0.0, 1.0, 0.0)]

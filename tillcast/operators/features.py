@@ -8,6 +8,8 @@ per task before the shuffle, and each distinct count first shuffles on
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,8 +126,20 @@ def category_share(store_categories: DataFrame) -> DataFrame:
             .select("store_id", "category", "cat_units", "store_total", "cat_share"))
 
 
-def share_column(category: str) -> str:
-    return f"cat_share_{category}"
+def share_columns(categories: list[str]) -> list[str]:
+    """A ``cat_share_<category>`` column name per category, all different in any letter case.
+
+    Spark takes column names that differ in letter case only for the same. Of such categories the
+    first keeps its plain name, and the others get the least number from 2 that makes theirs new.
+    """
+    plain = [f"cat_share_{c}" for c in categories]
+    reserved, used, names = {name.lower() for name in plain}, set(), []
+    for name in plain:
+        if name.lower() in used:
+            name = next(n for n in (f"{name}_{i}" for i in count(2)) if n.lower() not in reserved | used)
+        used.add(name.lower())
+        names.append(name)
+    return names
 
 
 def category_share_pivot(shares: DataFrame, categories: list[str]) -> DataFrame:
@@ -133,11 +147,13 @@ def category_share_pivot(shares: DataFrame, categories: list[str]) -> DataFrame:
 
     The category list is passed in (it fixes the output schema), so the pivot
     needs no extra pass to discover its values; the NULL category gets no column.
+    Categories that differ in letter case only get numbered names, see ``share_columns``.
     """
     wide = (shares.where(F.col("category").isNotNull())
             .groupBy("store_id").pivot("category", categories).agg(F.first("cat_share")))
-    renamed = [F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(share_column(c)) for c in categories]
-    return wide.select("store_id", *renamed)
+    places = [f"share{i}" for i in range(len(categories))]
+    filled = [F.coalesce(F.col(p), F.lit(0.0)).alias(name) for p, name in zip(places, share_columns(categories))]
+    return wide.toDF("store_id", *places).select("store_id", *filled)
 
 
 def share_categories(shares: DataFrame) -> list[str]:
