@@ -1,4 +1,5 @@
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -288,3 +289,15 @@ def test_reports_take_stored_labels(spark, sf001, monkeypatch):
     assert (charts.groupby(["chart", "item", "statistic"])["cluster"].nunique() == 2).all()
     assert set(charts[charts["item"] == "total_stock"]["label"]) == {"total_stock", "Total Stock"}
     assert sg.cluster_daily_units(spark, sf001, labels).agg({"n_stores": "max"}).first()[0] <= len(stores)
+
+
+def test_distances_need_little_memory_beside_the_result():
+    rng = np.random.default_rng(3)
+    left, right = rng.random((1500, 40)), rng.random((2000, 40))
+    tracemalloc.start()
+    found = km.sq_distances(left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * found.nbytes
+    expected = ((left[::500, None] - right[None, ::400]) ** 2).sum(axis=2)
+    np.testing.assert_allclose(found[::500, ::400], expected, rtol=1e-12)

@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 from ..functions.hashing import uniform
 
-CHUNK = 4096
+#: Coordinate differences held at once, whatever the number of points: 4 MB.
+DIFFERENCES = 1 << 19
 
 
 def _matrix(pdf: pd.DataFrame, column: str = "z") -> np.ndarray:
@@ -39,9 +40,10 @@ def _matrix(pdf: pd.DataFrame, column: str = "z") -> np.ndarray:
 def sq_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances (rows of X to rows of C), exact per coordinate."""
     out = np.empty((X.shape[0], C.shape[0]))
-    for s in range(0, X.shape[0], CHUNK):
-        diff = X[s:s + CHUNK, None, :] - C[None, :, :]
-        out[s:s + CHUNK] = np.einsum("ijk,ijk->ij", diff, diff)
+    step = max(1, DIFFERENCES // max(1, C.size))
+    for s in range(0, X.shape[0], step):
+        diff = X[s:s + step, None, :] - C[None, :, :]
+        np.einsum("ijk,ijk->ij", diff, diff, out=out[s:s + step])
     return out
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .kmeans import _matrix
+from .kmeans import _matrix, sq_distances
 
 _SUM_SCHEMA = T.StructType([
     T.StructField("store_id", T.LongType()), T.StructField("q", T.IntegerType()),
@@ -31,11 +31,8 @@ _SUM_SCHEMA = T.StructType([
 
 
 def _distances(A: np.ndarray, B: np.ndarray) -> np.ndarray:
-    out = np.empty((A.shape[0], B.shape[0]))
-    for s in range(0, A.shape[0], 1024):
-        diff = A[s:s + 1024, None, :] - B[None, :, :]
-        out[s:s + 1024] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-    return out
+    squares = sq_distances(A, B)
+    return np.sqrt(squares, out=squares)
 
 
 def _cluster_sums(D: np.ndarray, left_ids: np.ndarray, right_labels: np.ndarray, n_q: int) -> pd.DataFrame:
