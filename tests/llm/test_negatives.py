@@ -53,6 +53,21 @@ def test_ranges_leave_leaves_out():
     assert needed <= reached and len(reached) < 50 * tree.leaves / 3
 
 
+def test_queries_are_sent_to_few_blocks(spark):
+    draw = random.Random(4)
+    frame = spark.createDataFrame([(i, i % 3, [draw.randrange(-99, 99) for _ in range(12)]) for i in range(2400)],
+                                  "id long, label int, v array<int>").checkpoint()
+    index = negatives.fit_tree(frame, leaf_rows=16)
+    queries = frame.where("id < 40").selectExpr("id query", "label", "v", "array(1L, 2L) pair", "array(-9999999L, 0L) low", "array(9999999L, 9L) high")
+    sent = index.routed(queries, same=False, k=3).select("query", "block").collect()
+    assert index.tree.leaves > 100 and len(sent) == len(set(sent)) <= 40 * 30
+
+
+def test_leaves_share_blocks_and_large_ones_are_spread():
+    first, spread = negatives.blocks_of_leaves(np.array([3, 4, 5, 25, 2, 0, 8, 9]), 10)
+    assert first.tolist() == [0, 0, 1, 2, 5, 5, 5, 6] and spread.tolist() == [1, 1, 1, 3, 1, 1, 1, 1]
+
+
 def test_odd_rows_and_no_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0], 1, 0), (1, [0.9, 0.1], 1, 0), (2, [0.6, 0.2], 2, 0), (3, [0.6, 0.2], 2, 0), (4, [0.7, 0.0], None, 0),
