@@ -63,6 +63,13 @@ def test_queries_are_sent_to_few_blocks(spark):
     assert index.tree.leaves > 100 and len(sent) == len(set(sent)) <= 40 * 30
 
 
+def test_blocks_without_queries(spark):
+    draw = random.Random(6)
+    rows = [(i, [side * 9 + draw.random(), side * 9 + draw.random()], i % 3, 0) for i in range(600) for side in [1 if i % 2 else -1]]
+    got = mined(spark, rows, leaf_rows=20, block_rows=60)
+    assert got and set(got) == plain(rows)
+
+
 def test_leaves_share_blocks_and_large_ones_are_spread():
     first, spread = negatives.blocks_of_leaves(np.array([3, 4, 5, 25, 2, 0, 8, 9]), 10)
     assert first.tolist() == [0, 0, 1, 2, 5, 5, 5, 6] and spread.tolist() == [1, 1, 1, 3, 1, 1, 1, 1]
