@@ -1,6 +1,7 @@
 """Removed byte strings against a comparison of all of them."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,18 @@ def test_levels_match_counts():
     assert len(index.levels) <= 12
 
 
+def test_hashing_a_bundle_takes_little_memory_beside_its_hashes():
+    windows, zones = 300, 2000
+    text = np.random.default_rng(7).integers(97, 123, zones * (windows + LENGTH - 1), dtype=np.uint8).tobytes()
+    tracemalloc.start()
+    hashes = suffixes._suffixes(np.full(zones, windows - 1), text, LENGTH)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < hashes.nbytes + (16 << 20)
+    last = suffixes.rolled(text[-LENGTH:]).windows(LENGTH)
+    assert len(hashes) == windows * zones and hashes[-1] == last[0]
+
+
 def test_long_text_rows_without_id_and_empty_table(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "STRETCH", 500)
     text = "".join(random.Random(5).choice("abcdefgh ") for _ in range(2600))
