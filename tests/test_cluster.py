@@ -301,3 +301,24 @@ def test_distances_need_little_memory_beside_the_result():
     assert peak < 2 * found.nbytes
     expected = ((left[::500, None] - right[None, ::400]) ** 2).sum(axis=2)
     np.testing.assert_allclose(found[::500, ::400], expected, rtol=1e-12)
+
+
+def test_nearest_centres_need_exact_distances_for_ties_only(monkeypatch):
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(5000, 27))
+    centers = [X[rng.choice(len(X), k, replace=False)] for k in range(2, 11)]
+    # The last set holds one centre twice, and a row half way between two others.
+    centers.append(np.vstack([centers[3][:1], np.eye(27)[:1] * 9, np.eye(27)[1:2] * 9, centers[3][:1]]))
+    X[7] = (np.eye(27)[0] + np.eye(27)[1]) * 9
+    exact, rows = km.sq_distances, []
+
+    def counted(points, C):
+        rows.append((len(points), C is centers[-1]))
+        return exact(points, C)
+
+    monkeypatch.setattr(km, "sq_distances", counted)
+    found = km.nearest(X, centers)
+    for C, labels in zip(centers, found):
+        assert (labels == exact(X, C).argmin(axis=1)).all()
+    assert found[-1][7] == 1 and 3 not in found[-1]
+    assert sum(n for n, tied in rows if not tied) < 10

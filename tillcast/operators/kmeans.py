@@ -47,6 +47,34 @@ def sq_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     return out
 
 
+def nearest(X: np.ndarray, centers: list[np.ndarray]) -> list[np.ndarray]:
+    """For each set of centres, the index of every row's nearest one, ties to the lower index.
+
+    One matrix product ranks the centres of all sets; rows whose first two lie within its rounding
+    error are settled by ``sq_distances``.
+    """
+    stacked = np.vstack(centers)
+    half = np.einsum("ij,ij->i", stacked, stacked) / 2
+    ends = np.cumsum([len(C) for C in centers])
+    labels = [np.empty(len(X), np.int64) for _ in centers]
+    reach = np.sqrt(2 * half.max())
+    step = max(1, DIFFERENCES // len(stacked))
+    for s in range(0, len(X), step):
+        part = X[s:s + step]
+        ranks = half - part @ stacked.T
+        size = np.sqrt(np.einsum("ij,ij->i", part, part)) + reach
+        error = 4 * (X.shape[1] + 2) * np.finfo(float).eps * size * size
+        for C, end, out in zip(centers, ends, labels):
+            own = ranks[:, end - len(C):end]
+            lab = own.argmin(axis=1)
+            least = own[np.arange(len(lab)), lab]
+            close = np.flatnonzero((own <= (least + error)[:, None]).sum(axis=1) > 1)
+            if len(close):
+                lab[close] = sq_distances(part[close], C).argmin(axis=1)
+            out[s:s + step] = lab
+    return labels
+
+
 @dataclass
 class Run:
     run: int
@@ -126,13 +154,12 @@ def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict]:
             X = _matrix(pdf)
             d = X.shape[1]
             frames = []
-            for run, centers in active:
-                d2 = sq_distances(X, centers)
-                lab = d2.argmin(axis=1)
+            for (run, centers), lab in zip(active, nearest(X, [C for _, C in active])):
                 k = centers.shape[0]
-                near = d2[np.arange(len(lab)), lab]
-                sums = np.zeros((k, d))
-                np.add.at(sums, lab, X)
+                gap = X - centers[lab]
+                near = np.einsum("ij,ij->i", gap, gap)
+                cells = lab[:, None] * d + np.arange(d)
+                sums = np.bincount(cells.ravel(), weights=X.ravel(), minlength=k * d).reshape(k, d)
                 block = np.column_stack([np.bincount(lab, minlength=k).astype(float),
                                          np.bincount(lab, weights=near, minlength=k), sums])
                 frames.append(pd.DataFrame({
